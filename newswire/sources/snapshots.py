@@ -1,0 +1,40 @@
+"""Versioned snapshots of a merged table.
+
+A merge reads the current snapshot, combines it with new batches and writes
+the result as the next version; a small version log, appended only after the
+data is complete, says which version is current.  Readers never see a
+half-written merge, and Spark never overwrites a path it is reading.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+LOG = "_versions"
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    try:
+        row = spark.read.parquet(f"{root.rstrip('/')}/{LOG}").agg(F.max("version").alias("v")).first()
+    except AnalysisException:
+        return None
+    return None if row is None or row["v"] is None else int(row["v"])
+
+
+def read_current(spark: SparkSession, root: str, schema) -> DataFrame | None:
+    v = current_version(spark, root)
+    if v is None:
+        return None
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/v={v}")
+
+
+def commit(spark: SparkSession, df: DataFrame, root: str) -> int:
+    """Write ``df`` as the next version and record it; returns the version number."""
+    root = root.rstrip("/")
+    v = (current_version(spark, root) or 0) + 1
+    # A crashed attempt may have left files in this uncommitted slot; replace them.
+    df.write.mode("overwrite").parquet(f"{root}/v={v}")
+    spark.createDataFrame([(v,)], "version int").write.mode("append").parquet(f"{root}/{LOG}")
+    return v
