@@ -265,10 +265,8 @@ def run_feed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     out = job_store(spark, root, "feed")
     archives = read_table(spark, root, "feed_archives")
     feed.archive_ingest(spark, archives, out)
-    rejects = spark.read.option("basePath", f"{out}/{feed.REJECTS}").parquet(f"{out}/{feed.REJECTS}")
     names = archives.select("archive_name")
-    return (rejects.join(names, "archive_name", "left_semi")
-                   .select("archive_name", "line_number", "target_table", "field_count", "line"))
+    return feed.read_rejects(spark, out).join(names, "archive_name", "left_semi")
 
 
 def run_raw_retention(spark: SparkSession, root: str) -> DataFrame:

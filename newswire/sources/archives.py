@@ -40,6 +40,24 @@ LINES_SCHEMA = T.StructType([
 REJECTS = "feed_line_rejects"
 LOAD_REPORT = "feed_load_report"
 
+REPORT_SCHEMA = T.StructType([
+    T.StructField("archive_name", T.StringType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("accepted", T.LongType()),
+    T.StructField("rejected", T.LongType()),
+    T.StructField("target_table", T.StringType()),
+    T.StructField(BATCH_TS, T.LongType()),
+])
+
+REJECT_SCHEMA = T.StructType([
+    T.StructField("archive_name", T.StringType()),
+    T.StructField("line_number", T.LongType()),
+    T.StructField("field_count", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("target_table", T.StringType()),
+    T.StructField(BATCH_TS, T.LongType()),
+])
+
 
 def archive_target(name: Column) -> Column:
     """Stored table of an archive, from its name's suffix (case ignored)."""
@@ -147,9 +165,9 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
                               BATCH_TS))
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
+def _write_partitions(df: DataFrame, path: str, by: tuple[str, ...] = (BATCH_TS,)) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH_TS).parquet(path))
+       .partitionBy(*by).parquet(path))
 
 
 def archive_ingest(spark: SparkSession, archives: DataFrame, out_root: str) -> DataFrame:
@@ -165,7 +183,10 @@ def archive_ingest(spark: SparkSession, archives: DataFrame, out_root: str) -> D
     try:
         for table in FEED_FIELDS:
             _write_partitions(bind_fields(lines, table), f"{out_root}/{table}")
-        _write_partitions(rejected_lines(lines), f"{out_root}/{REJECTS}")
+        # Quarantine and report hold rows of all three tables, so their
+        # partitions are per (table, batch): one archive each.
+        per_archive = ("target_table", BATCH_TS)
+        _write_partitions(rejected_lines(lines), f"{out_root}/{REJECTS}", per_archive)
         stats = lines.groupBy("archive_name").agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_if(F.col("accepted")).alias("accepted"))
@@ -176,13 +197,26 @@ def archive_ingest(spark: SparkSession, archives: DataFrame, out_root: str) -> D
                               F.coalesce("lines", F.lit(0).cast("bigint")).alias("lines"),
                               F.coalesce("accepted", F.lit(0).cast("bigint")).alias("accepted"))
                       .withColumn("rejected", F.col("lines") - F.col("accepted")))
-        _write_partitions(report, f"{out_root}/{LOAD_REPORT}")
+        _write_partitions(report, f"{out_root}/{LOAD_REPORT}", per_archive)
     finally:
         lines.unpersist()
-    stored = spark.read.option("basePath", f"{out_root}/{LOAD_REPORT}").parquet(f"{out_root}/{LOAD_REPORT}")
     names = archives.select(F.col("archive_name").alias("_name"))
-    return (stored.join(names, stored["archive_name"] == names["_name"], "left_semi")
-                  .select("archive_name", "target_table", BATCH_TS, "lines", "accepted", "rejected"))
+    stored = read_report(spark, out_root)
+    return stored.join(names, stored["archive_name"] == names["_name"], "left_semi")
+
+
+def read_report(spark: SparkSession, out_root: str) -> DataFrame:
+    """The stored load report, one row per loaded archive."""
+    path = f"{out_root.rstrip('/')}/{LOAD_REPORT}"
+    return (spark.read.schema(REPORT_SCHEMA).option("basePath", path).parquet(path)
+                 .select("archive_name", "target_table", BATCH_TS, "lines", "accepted", "rejected"))
+
+
+def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
+    """The stored quarantine of rejected feed lines."""
+    path = f"{out_root.rstrip('/')}/{REJECTS}"
+    return (spark.read.schema(REJECT_SCHEMA).option("basePath", path).parquet(path)
+                 .select("archive_name", "line_number", "target_table", "field_count", "line"))
 
 
 def read_landed_archives(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
