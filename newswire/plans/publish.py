@@ -52,12 +52,18 @@ def publish_all(spark: SparkSession, inputs: Inputs, root: str, only: Iterable[s
     unknown = [n for n in names if n not in OUTPUTS]
     if unknown:
         raise ValueError(f"unknown outputs: {unknown}")
-    counts = None
     for name in names:
         df = OUTPUTS[name](inputs)
         write_result(df, root, name, fmt, options)
-        stored = read_result(spark, root, name, df.schema, fmt, options)
-        stored.createOrReplaceTempView(name)
-        c = stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output_name"), "rows")
+        read_result(spark, root, name, df.schema, fmt, options).createOrReplaceTempView(name)
+    return published_counts(spark, names)
+
+
+def published_counts(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """``output_name, rows`` of published outputs, counted through their SQL names."""
+    counts = None
+    for name in names:
+        c = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("output_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
