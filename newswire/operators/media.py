@@ -100,16 +100,18 @@ def first_mention_hour(mentions: DataFrame, min_mentions: int = 1) -> DataFrame:
 def breaking_news_hours(hourly: DataFrame, threshold: int = 100) -> DataFrame:
     """From hourly counts, hours reaching ``threshold`` whose previous clock hour has none.
 
-    Only the (few) hours over the threshold are shifted and probed, against
-    the hourly counts as they come out of their aggregation, so the large side
-    keeps its (event, hour) partitioning and is not shuffled again.
+    The previous observed hour comes from ``lag`` over each event's hours: one
+    scan of the mentions and one sort of the hourly counts (a self anti-join
+    would scan and aggregate the mentions twice).  An event's window holds one
+    row per hour it was mentioned in, bounded by the feed's time span.
     """
-    cand = hourly.where(F.col("mentions") >= threshold).withColumn("_prev", F.col("hour_key") - 1)
-    seen = hourly.select(F.col("event_id").alias("_eid"), F.col("hour_key").alias("_prev_key"))
-    quiet = cand.join(seen, (cand["event_id"] == seen["_eid"]) & (cand["_prev"] == seen["_prev_key"]),
-                      "left_anti")
-    return quiet.select("event_id", "hour_key", "mentions",
-                        F.lit(0).cast("bigint").alias("previous_mentions"))
+    w = Window.partitionBy("event_id").orderBy("hour_key")
+    prev = F.lag("hour_key").over(w)
+    return (hourly.withColumn("_prev_hour", prev)
+                  .where((F.col("mentions") >= threshold)
+                         & (F.col("_prev_hour").isNull() | (F.col("_prev_hour") != F.col("hour_key") - 1)))
+                  .select("event_id", "hour_key", "mentions",
+                          F.lit(0).cast("bigint").alias("previous_mentions")))
 
 
 def breaking_news(mentions: DataFrame, threshold: int = 100) -> DataFrame:

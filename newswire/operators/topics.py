@@ -55,15 +55,19 @@ def top_themes_by_region_year(gkg: DataFrame, regions: DataFrame, k: int = 10) -
     """
     countries = F.filter(F.transform(F.split(F.col("locations"), ";", -1), location_country),
                          lambda c: c != F.lit(""))
+    located = (gkg.where(F.col("themes").isNotNull() & F.col("locations").isNotNull())
+                  .select(year_of_prefix("date").alias("year"), list_tokens("themes").alias("_themes"),
+                          countries.alias("_countries"))
+                  .where(F.size("_themes") > 0))
+    # Count each distinct country of the row by removing it from the array:
+    # comparisons only, the location records are parsed once per row.
     per_country = F.transform(
-        F.array_distinct(countries),
-        lambda c: F.struct(c.alias("country"), F.size(F.filter(countries, lambda x: x == c)).alias("n")))
-    docs = (gkg.where(F.col("themes").isNotNull() & F.col("locations").isNotNull())
-               .select(year_of_prefix("date").alias("year"),
-                       list_tokens("themes").alias("_themes"),
-                       F.explode(per_country).alias("_c"))
-               .where(F.size("_themes") > 0)
-               .select("year", "_themes", F.col("_c.country").alias("country"), F.col("_c.n").alias("_n")))
+        F.array_distinct("_countries"),
+        lambda c: F.struct(c.alias("country"),
+                           (F.size("_countries") - F.size(F.array_remove("_countries", c))).alias("n")))
+    docs = (located.select("year", "_themes", F.explode(per_country).alias("_c"))
+                   .select("year", "_themes", F.col("_c.country").alias("country"),
+                           F.col("_c.n").alias("_n")))
     weighted = (with_region(docs, regions)
                 .select("region", "year", F.explode("_themes").alias("theme"), "_n")
                 .groupBy("region", "year", "theme").agg(F.sum("_n").alias("frequency")))
