@@ -125,14 +125,16 @@ def breaking_news_details(mentions: DataFrame, ev: DataFrame, threshold: int = 1
     """Breaking-news hours with the event's country, root code, tone and score.
 
     Events are first narrowed to the alerting ids with a semi-join, then one
-    stored copy per id is kept; alerts without an event row keep nulls.
+    stored copy per id is kept (copies are equal, so a hash ``distinct`` over
+    the selected columns does it without sorting); alerts without an event row
+    keep nulls.
     """
     alerts = breaking_news(mentions, threshold)
     ids = alerts.select(F.col("event_id").alias("_id")).distinct()
     facts = (ev.select(EVENT, F.col(COUNTRY).alias("country"), F.col("eventrootcode").alias("root_code"),
                        "avgtone", "goldsteinscale")
                .join(ids, F.col(EVENT) == ids["_id"], "left_semi")
-               .dropDuplicates([EVENT]))
+               .distinct())
     joined = alerts.join(facts, alerts["event_id"] == facts[EVENT], "left")
     return joined.select("event_id", "hour", "mentions", "country", "root_code", "avgtone",
                          "goldsteinscale")
@@ -194,14 +196,18 @@ def mentions_per_event(ev: DataFrame, mentions: DataFrame) -> DataFrame:
 
 
 def event_coverage_detail(ev: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Per event: country, mentions, distinct outlets, first and last valid mention time."""
+    """Per event: country, mentions, distinct outlets, first and last valid mention time.
+
+    Stored copies of an event are equal, so (id, country) pairs are deduplicated
+    by a hash aggregation rather than a sort of the event table.
+    """
     ts = time_of("mentiontimedate")
     per = (mentions.groupBy(F.col(EVENT).alias("_id"))
                    .agg(F.count(F.lit(1)).alias("_n"),
                         F.countDistinct(SOURCE).alias("_outlets"),
                         F.min(ts).alias("first_mention"),
                         F.max(ts).alias("last_mention")))
-    events = ev.select(EVENT, F.col(COUNTRY).alias("country")).dropDuplicates([EVENT])
+    events = ev.select(EVENT, F.col(COUNTRY).alias("country")).distinct()
     joined = events.join(per, events[EVENT] == per["_id"], "left")
     return joined.select(EVENT, "country",
                          F.coalesce(F.col("_n"), F.lit(0).cast("bigint")).alias("mentions"),
