@@ -224,3 +224,26 @@ def orphan_mentions(mentions: DataFrame, ev: DataFrame) -> DataFrame:
                         F.countDistinct("batch_ts").alias("batches")))
     known = ev.select(F.col(EVENT).alias("_id"))
     return per.join(known, per["event_id"] == known["_id"], "left_anti")
+
+
+
+
+def outlet_reach(mentions: DataFrame, ev: DataFrame) -> DataFrame:
+    """Per outlet: mentions, distinct events and action countries covered, share of all mentions.
+
+    Mentions are counted per (outlet, event) first, so a dominant outlet meets
+    the event join as one row per event it covered.  Stored copies of an event
+    are equal, so each event brings at most one country; mentions of events
+    missing from the table count towards volume and share but add no country.
+    The share divides by one scalar: the number of mentions naming an outlet.
+    """
+    named = mentions.where(F.col(SOURCE).isNotNull() & F.col(EVENT).isNotNull())
+    per_event = named.groupBy(SOURCE, EVENT).agg(F.count(F.lit(1)).alias("_m"))
+    countries = ev.where(F.col(COUNTRY).isNotNull()).select(EVENT, F.col(COUNTRY).alias("_country")).distinct()
+    total = named.count()
+    return (per_event.join(countries, EVENT, "left")
+                     .groupBy(F.col(SOURCE).alias("outlet"))
+                     .agg(F.sum("_m").alias("mentions"),
+                          F.countDistinct(EVENT).alias("events"),
+                          F.countDistinct("_country").alias("countries"))
+                     .withColumn("share", F.col("mentions") / F.lit(float(total) if total else None)))

@@ -107,6 +107,10 @@ def run_ethnic_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return actors.ethnic_conflicts(_ev(spark, root))
 
 
+def run_actor_country_tone(spark: SparkSession, root: str) -> DataFrame:
+    return actors.actor_country_tone(_ev(spark, root))
+
+
 # Tone
 def run_tone_source_correlation(spark: SparkSession, root: str) -> DataFrame:
     return tone.tone_source_correlation(_ev(spark, root))
@@ -189,6 +193,10 @@ def run_orphan_mentions(spark: SparkSession, root: str) -> DataFrame:
     return media.orphan_mentions(_mentions(spark, root), _ev(spark, root))
 
 
+def run_outlet_reach(spark: SparkSession, root: str) -> DataFrame:
+    return media.outlet_reach(_mentions(spark, root), _ev(spark, root))
+
+
 # Topics
 def run_top_themes_by_region_year(spark: SparkSession, root: str) -> DataFrame:
     return topics.top_themes_by_region_year(_gkg(spark, root), _regions(spark, root))

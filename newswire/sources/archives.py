@@ -170,6 +170,11 @@ def _write_partitions(df: DataFrame, path: str, by: tuple[str, ...] = (BATCH_TS,
        .partitionBy(*by).parquet(path))
 
 
+def write_raw(df: DataFrame, root: str, table: str) -> None:
+    """Store feed rows as ``<root>/<table>/batch_ts=...``, replacing only their batches."""
+    _write_partitions(df, f"{root.rstrip('/')}/{table}")
+
+
 def archive_ingest(spark: SparkSession, archives: DataFrame, out_root: str) -> DataFrame:
     """Load archives into ``<out_root>/<table>/batch_ts=...`` and report each archive.
 
@@ -182,7 +187,7 @@ def archive_ingest(spark: SparkSession, archives: DataFrame, out_root: str) -> D
     lines = classify_lines(archive_lines(archives)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for table in FEED_FIELDS:
-            _write_partitions(bind_fields(lines, table), f"{out_root}/{table}")
+            write_raw(bind_fields(lines, table), out_root, table)
         # Quarantine and report hold rows of all three tables, so their
         # partitions are per (table, batch): one archive each.
         per_archive = ("target_table", BATCH_TS)

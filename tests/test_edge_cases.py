@@ -149,3 +149,21 @@ def test_top_actor_countries_null_last(spark):
     ev = R.events(spark, [{"actor1countrycode": c} for c in ("BBB", None, "AAA", None, "CCC")])
     assert [tuple(r) for r in explore.top_actor_countries(ev, k=3).collect()] == [
         (None, 2), ("AAA", 1), ("BBB", 1)]
+
+
+def test_classify_region_first_group_wins(spark):
+    from newswire.functions import classify_region
+
+    df = spark.createDataFrame([("AAA",), ("BBB",), ("ZZZ",), (None,)], "code string")
+    groups = [("North", ["AAA", "BBB"]), ("South", ["BBB"])]
+    got = sorted((r["code"] or "", r["g"]) for r in df.select("code", classify_region("code", groups, "Other").alias("g")).collect())
+    assert got == [("", "Other"), ("AAA", "North"), ("BBB", "North"), ("ZZZ", "Other")]
+
+
+def test_outlet_reach_counts_orphans_without_country(spark):
+    ev = R.events(spark, [{"actiongeo_countrycode": "AX"}, {"actiongeo_countrycode": "BX"}])
+    ms = R.mentions(spark, [{"globaleventid": e, "mentionsourcename": s} for e, s in
+                            ((1, "a"), (1, "a"), (2, "a"), (99, "a"), (2, "b"))])
+    got = {r["outlet"]: (r["mentions"], r["events"], r["countries"], r["share"])
+           for r in media.outlet_reach(ms, ev).collect()}
+    assert got == {"a": (4, 3, 2, 0.8), "b": (1, 1, 1, 0.2)}
