@@ -128,3 +128,35 @@ def test_result_write_replaces_and_round_trips(spark, scratch):
         back = store_result(spark, heat, f"{scratch}/results", f"heat_{fmt}", fmt)
         assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in heat.schema]
         assert [tuple(r) for r in back.collect()] == [tuple(r) for r in heat.collect()]
+
+
+def _brute_lines(content: bytes) -> list[str]:
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        text = zf.read(zf.namelist()[0]).decode("utf-8", errors="replace")
+    pieces = text.split("\n")
+    if pieces and pieces[-1] == "":
+        pieces = pieces[:-1]
+    return [p[:-1] if p.endswith("\r") else p for p in pieces]
+
+
+def test_archive_ingest_matches_brute_force(spark, scratch):
+    import pyarrow.parquet as pq
+
+    from newswire.plans import jobs
+    from tests.conftest import data_dir
+
+    widths = {".export.csv.zip": ("news_events", 61), ".mentions.csv.zip": ("mentions", 16),
+              ".gkg.csv.zip": ("gkg", 27)}
+    for folder in ("sf0.001", "odd"):
+        root = f"{data_dir()}/{folder}"
+        want, rejects = [], []
+        for row in pq.read_table(f"{root}/feed_archives.parquet").to_pylist():
+            name = row["archive_name"]
+            table, width = next(v for k, v in widths.items() if name.lower().endswith(k))
+            lines = _brute_lines(row["content"])
+            bad = [(name, i + 1, table, line.count("\t") + 1, line) for i, line in enumerate(lines)
+                   if line.count("\t") + 1 != width]
+            rejects += bad
+            want.append((name, table, int(name[:14]), len(lines), len(lines) - len(bad), len(bad)))
+        assert sorted(tuple(r) for r in jobs.run_archive_ingest(spark, root).collect()) == sorted(want)
+        assert sorted(tuple(r) for r in jobs.run_feed_line_rejects(spark, root).collect()) == sorted(rejects)
