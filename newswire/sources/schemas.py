@@ -1,9 +1,9 @@
 """Declared schemas of the feed tables.
 
-The feed is headerless and positional, so the column order below is what
-binds the raw files: field ``i`` of a tab-separated line binds to
-column ``i`` here.  Codes stay strings (leading zeros matter, e.g. root code
-``01``); ids, days, counts and ``yyyyMMddHHmmss`` keys are longs.
+The feed is headerless and positional: field ``i`` of a tab-separated line
+binds to column ``i`` below, so this order is how raw files are read.
+Codes stay strings (leading zeros matter, e.g. root code ``01``); ids, days,
+counts and ``yyyyMMddHHmmss`` keys are longs.
 """
 
 from __future__ import annotations
