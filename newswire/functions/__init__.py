@@ -11,6 +11,8 @@ from newswire.functions.time import (
     day_of_prefix,
     epoch_hour,
     hour_of_epoch,
+    hour_of_prefix,
+    hour_prefix,
     hour_start,
     time_of,
     year_of_prefix,
@@ -23,6 +25,8 @@ __all__ = [
     "day_of_prefix",
     "epoch_hour",
     "hour_of_epoch",
+    "hour_of_prefix",
+    "hour_prefix",
     "hour_start",
     "is_conflict",
     "list_tokens",

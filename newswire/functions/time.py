@@ -49,6 +49,31 @@ def time_of(key: Column | str) -> Column:
     )
 
 
+def hour_prefix(key: Column | str) -> Column:
+    """``yyyyMMddHH`` prefix of a 14-digit time key whose minutes and seconds are valid.
+
+    Null for keys of the wrong length or with minute or second 60 and above.
+    Whether the date and hour are valid is left to :func:`hour_of_prefix`, so
+    grouping can run on this cheap long and parse once per group.
+    """
+    v = _col(key)
+    ok = ((v >= F.lit(10**13)) & (v < F.lit(10**14)) & ((v % 100) < 60)
+          & ((F.floor(v / F.lit(100)) % 100) < 60))
+    return F.when(ok, F.floor(v / F.lit(10**4)))
+
+
+def hour_of_prefix(prefix: Column | str) -> Column:
+    """UTC timestamp of a ``yyyyMMddHH`` prefix; null when it is no valid date and hour."""
+    v = _col(prefix)
+
+    def part(div: int, mod: int | None = 100) -> Column:
+        p = F.floor(v / F.lit(div))
+        return (p % mod if mod else p).cast("int")
+
+    return F.try_make_timestamp(part(10**6, None), part(10**4), part(100), part(1), F.lit(0), F.lit(0),
+                                F.lit("UTC"))
+
+
 def epoch_hour(ts: Column | str) -> Column:
     """Whole hours since the epoch (UTC) of a timestamp, as a long."""
     return F.floor(F.unix_seconds(_col(ts)) / F.lit(3600))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newswire.functions import epoch_hour, hour_of_epoch, time_of
+from newswire.functions import epoch_hour, hour_of_epoch, hour_of_prefix, hour_prefix, time_of
 
 EVENT = "globaleventid"
 SOURCE = "mentionsourcename"
@@ -28,16 +28,21 @@ def media_coverage(ev: DataFrame) -> DataFrame:
 def hourly_counts(mentions: DataFrame) -> DataFrame:
     """``event_id, hour_key, mentions``: mentions per event and epoch hour.
 
-    Mentions with no valid time or no event id are dropped.  Partial
-    aggregation before the shuffle keeps a heavily mentioned event from
-    landing whole in one task.
+    Mentions with no valid time or no event id are dropped.  Rows are grouped
+    on the raw ``yyyyMMddHH`` prefix of their time key (after cheap minute and
+    second checks), and the date and hour are validated and turned into an
+    epoch hour once per group; a valid prefix names exactly one hour, so no
+    group merges with another.  Partial aggregation before the shuffle keeps a
+    heavily mentioned event from landing whole in one task.
     """
-    ts = time_of("mentiontimedate")
-    return (mentions.where(F.col(EVENT).isNotNull())
-                    .select(F.col(EVENT).alias("event_id"), epoch_hour(ts).alias("hour_key"))
-                    .where(F.col("hour_key").isNotNull())
-                    .groupBy("event_id", "hour_key")
-                    .agg(F.count(F.lit(1)).alias("mentions")))
+    per_prefix = (mentions.where(F.col(EVENT).isNotNull())
+                          .select(F.col(EVENT).alias("event_id"),
+                                  hour_prefix("mentiontimedate").alias("_prefix"))
+                          .where(F.col("_prefix").isNotNull())
+                          .groupBy("event_id", "_prefix")
+                          .agg(F.count(F.lit(1)).alias("mentions")))
+    return (per_prefix.select("event_id", epoch_hour(hour_of_prefix("_prefix")).alias("hour_key"), "mentions")
+                      .where(F.col("hour_key").isNotNull()))
 
 
 def hourly_mentions(mentions: DataFrame) -> DataFrame:
