@@ -58,8 +58,13 @@ def mention_escalation(mentions: DataFrame, rows: int = 24) -> DataFrame:
     than ``rows`` clock hours.  Each event's window holds one row per hour it
     was mentioned in, which stays bounded by the feed's time span.
     """
+    return escalation_from_hourly(hourly_counts(mentions), rows)
+
+
+def escalation_from_hourly(hourly: DataFrame, rows: int = 24) -> DataFrame:
+    """:func:`mention_escalation` from precomputed :func:`hourly_counts`."""
     w = Window.partitionBy("event_id").orderBy("hour_key").rowsBetween(-(rows - 1), 0)
-    return (hourly_counts(mentions)
+    return (hourly
             .withColumn("rolling_mentions", F.sum("mentions").over(w))
             .select("event_id", hour_of_epoch("hour_key").alias("hour"), "mentions",
                     "rolling_mentions"))
@@ -93,7 +98,12 @@ def first_mention_hour(mentions: DataFrame, min_mentions: int = 1) -> DataFrame:
     first one (stored hours never count zero), so this is a per-event
     minimum: a hash aggregation instead of a sort-based window.
     """
-    first = (hourly_counts(mentions)
+    return first_hour_from_hourly(hourly_counts(mentions), min_mentions)
+
+
+def first_hour_from_hourly(hourly: DataFrame, min_mentions: int = 1) -> DataFrame:
+    """:func:`first_mention_hour` from precomputed :func:`hourly_counts`."""
+    first = (hourly
              .groupBy("event_id")
              .agg(F.min("hour_key").alias("hour_key"),
                   F.min_by("mentions", "hour_key").alias("mentions")))

@@ -7,7 +7,10 @@ registered for SQL under the same name.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,36 @@ from newswire.operators import actors, geography, media, tone, topics
 from newswire.plans.inputs import Inputs
 from newswire.sources.sinks import read_result, write_result
 
-OUTPUTS: dict[str, Callable[[Inputs], DataFrame]] = {
+class Shared:
+    """The inputs plus intermediates that several outputs reuse.
+
+    The hourly mention counts feed two outputs; they are persisted (memory and
+    disk, recomputed from lineage if an executor is lost) the first time they
+    are needed, instead of scanning and aggregating the mentions twice.
+    """
+
+    def __init__(self, inputs: Inputs):
+        self.inputs = inputs
+        self.news_events = inputs.news_events
+        self.mentions = inputs.mentions
+        self.gkg = inputs.gkg
+        self.country_regions = inputs.country_regions
+        self._lock = threading.Lock()
+        self._hourly: DataFrame | None = None
+
+    @property
+    def hourly(self) -> DataFrame:
+        with self._lock:
+            if self._hourly is None:
+                self._hourly = media.hourly_counts(self.mentions).persist(StorageLevel.MEMORY_AND_DISK)
+            return self._hourly
+
+    def release(self) -> None:
+        if self._hourly is not None:
+            self._hourly.unpersist()
+
+
+OUTPUTS: dict[str, Callable[[Shared], DataFrame]] = {
     "conflict_heatmap": lambda t: geography.conflict_heatmap(t.news_events),
     "top_countries_by_day": lambda t: geography.top_countries_by_day(t.news_events),
     "tone_source_correlation": lambda t: tone.tone_source_correlation(t.news_events),
@@ -24,7 +56,7 @@ OUTPUTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "media_coverage": lambda t: media.media_coverage(t.news_events),
     "daily_country_tone": lambda t: tone.daily_country_tone(t.news_events),
     "conflict_pairs": lambda t: actors.conflict_pairs(t.news_events),
-    "mention_escalation": lambda t: media.mention_escalation(t.mentions),
+    "mention_escalation": lambda t: media.escalation_from_hourly(t.hourly),
     "religion_conflicts_by_region": lambda t: actors.religion_conflicts_by_region(
         t.news_events, t.country_regions),
     "top_themes_by_region_year": lambda t: topics.top_themes_by_region_year(t.gkg, t.country_regions),
@@ -34,28 +66,40 @@ OUTPUTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "interaction_graph": lambda t: actors.interaction_graph(t.news_events),
     "source_diversity": lambda t: media.source_diversity(t.mentions, t.news_events),
     "ethnic_conflicts": lambda t: actors.ethnic_conflicts(t.news_events),
-    "first_mention_hour": lambda t: media.first_mention_hour(t.mentions),
+    "first_mention_hour": lambda t: media.first_hour_from_hourly(t.hourly),
     "cooperation_conflict_split": lambda t: tone.cooperation_conflict_split(t.news_events),
     "least_covered_countries": lambda t: geography.least_covered_countries(t.news_events),
 }
 
 
 def publish_all(spark: SparkSession, inputs: Inputs, root: str, only: Iterable[str] | None = None,
-                fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
+                fmt: str = "parquet", options: Mapping[str, str] | None = None,
+                parallelism: int = 4) -> DataFrame:
     """Compute, store and register the chosen outputs (all by default).
 
     Each output replaces its earlier content under ``<root>/<name>`` and becomes
     a SQL view of that name over the stored rows, so rerunning is harmless.
+    The outputs are independent jobs; up to ``parallelism`` of them are
+    submitted at once so that small jobs overlap instead of queueing.
     Returns ``output_name, rows`` counted from what was stored.
     """
     names = list(OUTPUTS) if only is None else list(only)
     unknown = [n for n in names if n not in OUTPUTS]
     if unknown:
         raise ValueError(f"unknown outputs: {unknown}")
-    for name in names:
-        df = OUTPUTS[name](inputs)
+    shared = Shared(inputs)
+
+    def store(name: str) -> None:
+        df = OUTPUTS[name](shared)
         write_result(df, root, name, fmt, options)
         read_result(spark, root, name, df.schema, fmt, options).createOrReplaceTempView(name)
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for _ in pool.map(store, names):
+                pass
+    finally:
+        shared.release()
     return published_counts(spark, names)
 
 

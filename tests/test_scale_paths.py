@@ -5,7 +5,7 @@ from __future__ import annotations
 from newswire.operators import actors, geography, media, topics
 from newswire.plans import jobs
 from newswire.plans.inputs import Inputs
-from newswire.plans.publish import OUTPUTS, publish_all
+from newswire.plans.publish import OUTPUTS, Shared, publish_all
 from newswire.functions import list_tokens
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -54,7 +54,7 @@ def test_publish_all_stores_each_output(spark, scratch):
     again = {r["output_name"]: r["rows"] for r in publish_all(spark, inputs, root).collect()}
     assert first == again and len(first) == 20
     for name, build in OUTPUTS.items():
-        assert_same_rows(spark.sql(f"SELECT * FROM {name}").collect(), build(inputs).collect())
+        assert_same_rows(spark.sql(f"SELECT * FROM {name}").collect(), build(Shared(inputs)).collect())
     subset = publish_all(spark, inputs, root, only=["media_coverage"]).collect()
     assert [r["output_name"] for r in subset] == ["media_coverage"]
 
