@@ -42,13 +42,3 @@ def store_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/newswire"
     return root.rstrip("/")
 
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for lineage cuts: the session's checkpoint directory.
-
-    Falls back to a folder under :func:`store_root` when the cluster names none.
-    """
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d.rstrip("/")
-    return store_root(spark) + "/_checkpoints"

@@ -160,3 +160,22 @@ def test_archive_ingest_matches_brute_force(spark, scratch):
             want.append((name, table, int(name[:14]), len(lines), len(lines) - len(bad), len(bad)))
         assert sorted(tuple(r) for r in jobs.run_archive_ingest(spark, root).collect()) == sorted(want)
         assert sorted(tuple(r) for r in jobs.run_feed_line_rejects(spark, root).collect()) == sorted(rejects)
+
+
+def test_read_regions_from_csv_with_header(spark, scratch):
+    from newswire.sources.tables import read_regions
+
+    path = f"{scratch}/regions.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("country_code,region_mundo\nAX,Europe\nBX,Asia\n")
+    assert sorted(tuple(r) for r in read_regions(spark, path).collect()) == [("AX", "Europe"), ("BX", "Asia")]
+
+
+def test_retained_views_hide_expired_batches(spark):
+    ev = R.events(spark, [{"batch_ts": b} for b in (20260301100000, 20260301085900)])
+    ms = R.mentions(spark, [{"globaleventid": 1, "batch_ts": 20260301094500}])
+    retention.expose_retained(spark, {"news_events": ev, "mentions": ms})
+    assert [r[0] for r in spark.sql("SELECT batch_ts FROM news_events").collect()] == [20260301100000]
+    assert spark.sql("SELECT count(*) FROM mentions").first()[0] == 1
+    spark.catalog.dropTempView("news_events")
+    spark.catalog.dropTempView("mentions")
