@@ -1,6 +1,6 @@
 -- Update-list lines split into size, checksum and URL, routed to a table.
 WITH f AS (
-  SELECT polled_at, regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS parts
+  SELECT timezone('UTC', polled_at) AS polled_at, regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS parts
   FROM feed_manifest
 ), p AS (
   SELECT polled_at, TRY_CAST(parts[1] AS BIGINT) AS size, parts[2] AS checksum, parts[3] AS url,
