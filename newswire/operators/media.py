@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 from newswire.functions import epoch_hour, hour_of_epoch, hour_of_prefix, hour_prefix, time_of
 
 EVENT = "globaleventid"
+
+
+def _events_by_id(df: DataFrame) -> DataFrame:
+    """Hash-partition event rows by id once, for a dedupe followed by a join on id.
+
+    Spark accepts the id partitioning for both the dedupe (keys that include
+    the id) and the join, so the event side is shuffled once instead of twice.
+    Copies are rare, so nothing is lost by skipping a partial dedupe.
+    """
+    return df.repartition(EVENT)
 SOURCE = "mentionsourcename"
 COUNTRY = "actiongeo_countrycode"
 
@@ -164,7 +174,7 @@ def _diversity_pairs(mentions: DataFrame, ev: DataFrame) -> DataFrame:
     """
     per_outlet = (mentions.where(F.col(EVENT).isNotNull() & F.col(SOURCE).isNotNull())
                           .groupBy(EVENT, SOURCE).agg(F.count(F.lit(1)).alias("_m")))
-    copies = (ev.where(F.col(COUNTRY).isNotNull())
+    copies = (_events_by_id(ev.where(F.col(COUNTRY).isNotNull()).select(EVENT, COUNTRY))
                 .groupBy(EVENT, F.col(COUNTRY).alias("country"))
                 .agg(F.count(F.lit(1)).alias("_copies")))
     return per_outlet.join(copies, EVENT)
@@ -204,7 +214,7 @@ def mentions_per_event(ev: DataFrame, mentions: DataFrame) -> DataFrame:
     join never meets a hot key.
     """
     counts = mentions.groupBy(F.col(EVENT).alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
-    keys = ev.select(EVENT, "actor1countrycode", "actor2countrycode").distinct()
+    keys = _events_by_id(ev.select(EVENT, "actor1countrycode", "actor2countrycode")).distinct()
     joined = keys.join(counts, keys[EVENT] == counts["_id"], "left")
     return joined.select(EVENT, "actor1countrycode", "actor2countrycode",
                          F.coalesce(F.col("_n"), F.lit(0).cast("bigint")).alias("mentions"))
@@ -222,7 +232,7 @@ def event_coverage_detail(ev: DataFrame, mentions: DataFrame) -> DataFrame:
                         F.countDistinct(SOURCE).alias("_outlets"),
                         F.min(ts).alias("first_mention"),
                         F.max(ts).alias("last_mention")))
-    events = ev.select(EVENT, F.col(COUNTRY).alias("country")).distinct()
+    events = _events_by_id(ev.select(EVENT, F.col(COUNTRY).alias("country"))).distinct()
     joined = events.join(per, events[EVENT] == per["_id"], "left")
     return joined.select(EVENT, "country",
                          F.coalesce(F.col("_n"), F.lit(0).cast("bigint")).alias("mentions"),
@@ -254,7 +264,8 @@ def outlet_reach(mentions: DataFrame, ev: DataFrame) -> DataFrame:
     """
     named = mentions.where(F.col(SOURCE).isNotNull() & F.col(EVENT).isNotNull())
     per_event = named.groupBy(SOURCE, EVENT).agg(F.count(F.lit(1)).alias("_m"))
-    countries = ev.where(F.col(COUNTRY).isNotNull()).select(EVENT, F.col(COUNTRY).alias("_country")).distinct()
+    countries = _events_by_id(ev.where(F.col(COUNTRY).isNotNull())
+                              .select(EVENT, F.col(COUNTRY).alias("_country"))).distinct()
     total = named.count()
     return (per_event.join(countries, EVENT, "left")
                      .groupBy(F.col(SOURCE).alias("outlet"))
