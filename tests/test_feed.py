@@ -123,7 +123,7 @@ def test_gkg_merge_keeps_latest_batch(spark, scratch):
 def test_result_write_replaces_and_round_trips(spark, scratch):
     ev = R.events(spark, [{"sqldate": 20260301, "actiongeo_countrycode": "AX", "goldsteinscale": -1.0}])
     heat = geography.conflict_heatmap(ev)
-    for fmt in ("parquet", "json"):
+    for fmt in ("parquet", "json", "orc", "csv"):
         store_result(spark, heat.unionByName(heat), f"{scratch}/results", f"heat_{fmt}", fmt)
         back = store_result(spark, heat, f"{scratch}/results", f"heat_{fmt}", fmt)
         assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in heat.schema]
