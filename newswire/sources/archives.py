@@ -82,10 +82,15 @@ def expected_fields(table: Column) -> Column:
     return expr
 
 
+# Bytes of decompressed text decoded at a time; chunks end at a line feed.
+CHUNK_BYTES = 8 << 20
+
+
 def _unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def emit(name, numbers, lines):
+    def emit(name, first, lines):
         return pa.RecordBatch.from_arrays(
-            [pa.array([name] * len(lines), pa.string()), pa.array(numbers, pa.int64()),
+            [pa.array([name] * len(lines), pa.string()),
+             pa.array(range(first, first + len(lines)), pa.int64()),
              pa.array(lines, pa.string())],
             names=["archive_name", "line_number", "line"])
 
@@ -101,25 +106,35 @@ def _unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             if not members:
                 continue
-            numbers: list[int] = []
-            lines: list[str] = []
+            number = 1
+            rest = b""
             with zf.open(members[0]) as fh:
-                # Iterating a binary file splits on line feeds only; the piece
-                # after a final line feed is never produced.  Invalid UTF-8 cannot
-                # straddle a line feed, so decoding line by line equals decoding
-                # the whole file.
-                for n, raw in enumerate(fh, start=1):
-                    if raw.endswith(b"\n"):
-                        raw = raw[:-1]
-                    if raw.endswith(b"\r"):
-                        raw = raw[:-1]
-                    numbers.append(n)
-                    lines.append(raw.decode("utf-8", errors="replace"))
-                    if len(lines) >= CHUNK_LINES:
-                        yield emit(name, numbers, lines)
-                        numbers, lines = [], []
-            if lines:
-                yield emit(name, numbers, lines)
+                while True:
+                    block = fh.read(CHUNK_BYTES)
+                    data = rest + block
+                    if block:
+                        cut = data.rfind(b"\n")
+                        if cut < 0:
+                            rest = data
+                            continue
+                        data, rest = data[:cut + 1], data[cut + 1:]
+                    elif not data:
+                        break
+                    else:
+                        rest = b""
+                    # A line feed is never part of a multi-byte sequence, so
+                    # decoding whole chunks that end at one equals decoding
+                    # line by line; invalid bytes become U+FFFD.
+                    lines = data.decode("utf-8", errors="replace").split("\n")
+                    if lines and lines[-1] == "":
+                        lines.pop()
+                    lines = [x[:-1] if x.endswith("\r") else x for x in lines]
+                    for start in range(0, len(lines), CHUNK_LINES):
+                        part = lines[start:start + CHUNK_LINES]
+                        yield emit(name, number, part)
+                        number += len(part)
+                    if not block:
+                        break
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
