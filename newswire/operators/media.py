@@ -273,3 +273,34 @@ def outlet_reach(mentions: DataFrame, ev: DataFrame) -> DataFrame:
                           F.countDistinct(EVENT).alias("events"),
                           F.countDistinct("_country").alias("countries"))
                      .withColumn("share", F.col("mentions") / F.lit(float(total) if total else None)))
+
+
+def event_lifecycle(mentions: DataFrame, ev: DataFrame) -> DataFrame:
+    """Per mentioned event: how fast coverage started, when it peaked, how front-loaded it was.
+
+    ``latency_hours`` runs from the event's feed batch time (``dateadded``) to
+    the start of its first mention hour; ``peak_hour`` is the hour with the most
+    mentions (earliest on ties); ``first_day_share`` is the share of its timed
+    mentions within 24 hours of the first hour.  Built on the hourly counts, so
+    each event contributes one row per hour it was mentioned in.
+    """
+    hourly = hourly_counts(mentions)
+    per_event = Window.partitionBy("event_id")
+    with_first = hourly.withColumn("_first", F.min("hour_key").over(per_event))
+    stats = (with_first.groupBy("event_id")
+                       .agg(F.min("_first").alias("_first"),
+                            F.max_by("hour_key", F.struct(F.col("mentions"), -F.col("hour_key"))).alias("_peak"),
+                            F.max("mentions").alias("peak_mentions"),
+                            F.sum("mentions").alias("mentions"),
+                            F.sum(F.when(F.col("hour_key") < F.col("_first") + 24, F.col("mentions")))
+                             .alias("_first_day")))
+    added = (_events_by_id(ev.select(EVENT, "dateadded")).distinct()
+             .select(F.col(EVENT).alias("_id"), F.unix_seconds(time_of("dateadded")).alias("_added")))
+    joined = stats.join(added, stats["event_id"] == added["_id"], "left")
+    return joined.select(
+        "event_id",
+        hour_of_epoch("_first").alias("first_hour"),
+        ((F.col("_first") * 3600 - F.col("_added")) / 3600.0).alias("latency_hours"),
+        hour_of_epoch("_peak").alias("peak_hour"),
+        "peak_mentions", "mentions",
+        (F.col("_first_day") / F.col("mentions")).alias("first_day_share"))

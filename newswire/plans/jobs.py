@@ -78,6 +78,10 @@ def run_country_daily_brief(spark: SparkSession, root: str) -> DataFrame:
     return geography.country_daily_brief(_ev(spark, root))
 
 
+def run_conflict_heatmap_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return geography.conflict_heatmap_weekly(_ev(spark, root))
+
+
 # Actors
 def run_actor_interaction_matrix(spark: SparkSession, root: str) -> DataFrame:
     return actors.actor_interaction_matrix(_ev(spark, root))
@@ -197,6 +201,10 @@ def run_outlet_reach(spark: SparkSession, root: str) -> DataFrame:
     return media.outlet_reach(_mentions(spark, root), _ev(spark, root))
 
 
+def run_event_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return media.event_lifecycle(_mentions(spark, root), _ev(spark, root))
+
+
 # Topics
 def run_top_themes_by_region_year(spark: SparkSession, root: str) -> DataFrame:
     return topics.top_themes_by_region_year(_gkg(spark, root), _regions(spark, root))
