@@ -21,9 +21,10 @@ from newswire.sources.sinks import read_result, write_result
 class Shared:
     """The inputs plus intermediates that several outputs reuse.
 
-    The hourly mention counts feed two outputs; they are persisted (memory and
-    disk, recomputed from lineage if an executor is lost) the first time they
-    are needed, instead of scanning and aggregating the mentions twice.
+    The hourly mention counts feed two outputs and the (day, country) cells
+    three; each is persisted (memory and disk, recomputed from lineage if an
+    executor is lost) the first time it is needed, instead of scanning and
+    aggregating the same input once per output.
     """
 
     def __init__(self, inputs: Inputs):
@@ -33,28 +34,35 @@ class Shared:
         self.gkg = inputs.gkg
         self.country_regions = inputs.country_regions
         self._lock = threading.Lock()
-        self._hourly: DataFrame | None = None
+        self._kept: dict[str, DataFrame] = {}
+
+    def _shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        with self._lock:
+            if name not in self._kept:
+                self._kept[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
+            return self._kept[name]
 
     @property
     def hourly(self) -> DataFrame:
-        with self._lock:
-            if self._hourly is None:
-                self._hourly = media.hourly_counts(self.mentions).persist(StorageLevel.MEMORY_AND_DISK)
-            return self._hourly
+        return self._shared("hourly", lambda: media.hourly_counts(self.mentions))
+
+    @property
+    def cells(self) -> DataFrame:
+        return self._shared("cells", lambda: geography.day_country_cells(self.news_events))
 
     def release(self) -> None:
-        if self._hourly is not None:
-            self._hourly.unpersist()
+        for df in self._kept.values():
+            df.unpersist()
 
 
 OUTPUTS: dict[str, Callable[[Shared], DataFrame]] = {
-    "conflict_heatmap": lambda t: geography.conflict_heatmap(t.news_events),
-    "top_countries_by_day": lambda t: geography.top_countries_by_day(t.news_events),
+    "conflict_heatmap": lambda t: geography.heatmap_from_cells(t.cells),
+    "top_countries_by_day": lambda t: geography.top_countries_from_cells(t.cells),
     "tone_source_correlation": lambda t: tone.tone_source_correlation(t.news_events),
     "event_types_by_region": lambda t: geography.event_types_by_region(t.news_events, t.country_regions),
     "actor_interaction_matrix": lambda t: actors.actor_interaction_matrix(t.news_events),
     "media_coverage": lambda t: media.media_coverage(t.news_events),
-    "daily_country_tone": lambda t: tone.daily_country_tone(t.news_events),
+    "daily_country_tone": lambda t: tone.daily_country_tone_from_cells(t.cells),
     "conflict_pairs": lambda t: actors.conflict_pairs(t.news_events),
     "mention_escalation": lambda t: media.escalation_from_hourly(t.hourly),
     "religion_conflicts_by_region": lambda t: actors.religion_conflicts_by_region(

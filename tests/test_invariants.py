@@ -121,3 +121,13 @@ def test_hour_prefix_path_equals_row_parsing(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v long")
     rows = df.select(hour_start(time_of("v")).alias("a"), hour_of_prefix(hour_prefix("v")).alias("b")).collect()
     assert all(r["a"] == r["b"] for r in rows)
+
+
+def test_shared_cells_equal_direct_outputs(spark):
+    from newswire.operators import geography as G
+
+    ev = _inputs(spark, "odd").news_events
+    cells = G.day_country_cells(ev)
+    assert_same_rows(G.heatmap_from_cells(cells).collect(), G.conflict_heatmap(ev).collect())
+    assert_same_rows(G.top_countries_from_cells(cells).collect(), G.top_countries_by_day(ev).collect())
+    assert_same_rows(tone.daily_country_tone_from_cells(cells).collect(), tone.daily_country_tone(ev).collect())
