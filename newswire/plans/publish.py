@@ -21,8 +21,8 @@ from newswire.sources.sinks import read_result, write_result
 class Shared:
     """The inputs plus intermediates that several outputs reuse.
 
-    The hourly mention counts feed two outputs and the (day, country) cells
-    three; each is persisted (memory and disk, recomputed from lineage if an
+    Hourly mention counts, (day, country) cells, directed country edges and
+    the daily tone table each feed two or three outputs; each is persisted (memory and disk, recomputed from lineage if an
     executor is lost) the first time it is needed, instead of scanning and
     aggregating the same input once per output.
     """
@@ -46,6 +46,14 @@ class Shared:
     def hourly(self) -> DataFrame:
         return self._shared("hourly", lambda: media.hourly_counts(self.mentions))
 
+    @property
+    def edges(self) -> DataFrame:
+        return self._shared("edges", lambda: actors.country_edge_cells(self.news_events))
+
+    @property
+    def daily(self) -> DataFrame:
+        return self._shared("daily", lambda: tone.daily_tone_conflict(self.news_events))
+
     @property
     def cells(self) -> DataFrame:
         return self._shared("cells", lambda: geography.day_country_cells(self.news_events))
@@ -63,15 +71,15 @@ OUTPUTS: dict[str, Callable[[Shared], DataFrame]] = {
     "actor_interaction_matrix": lambda t: actors.actor_interaction_matrix(t.news_events),
     "media_coverage": lambda t: media.media_coverage(t.news_events),
     "daily_country_tone": lambda t: tone.daily_country_tone_from_cells(t.cells),
-    "conflict_pairs": lambda t: actors.conflict_pairs(t.news_events),
+    "conflict_pairs": lambda t: actors.pairs_from_cells(t.edges),
     "mention_escalation": lambda t: media.escalation_from_hourly(t.hourly),
     "religion_conflicts_by_region": lambda t: actors.religion_conflicts_by_region(
         t.news_events, t.country_regions),
     "top_themes_by_region_year": lambda t: topics.top_themes_by_region_year(t.gkg, t.country_regions),
     "top_organizations_by_day": lambda t: topics.top_organizations_by_day(t.gkg),
-    "daily_tone_conflict": lambda t: tone.daily_tone_conflict(t.news_events),
-    "tone_conflict_correlation": lambda t: tone.tone_conflict_correlation(t.news_events),
-    "interaction_graph": lambda t: actors.interaction_graph(t.news_events),
+    "daily_tone_conflict": lambda t: t.daily,
+    "tone_conflict_correlation": lambda t: tone.correlation_from_daily(t.daily),
+    "interaction_graph": lambda t: actors.graph_from_cells(t.edges),
     "source_diversity": lambda t: media.source_diversity(t.mentions, t.news_events),
     "ethnic_conflicts": lambda t: actors.ethnic_conflicts(t.news_events),
     "first_mention_hour": lambda t: media.first_hour_from_hourly(t.hourly),

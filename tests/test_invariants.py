@@ -131,3 +131,12 @@ def test_shared_cells_equal_direct_outputs(spark):
     assert_same_rows(G.heatmap_from_cells(cells).collect(), G.conflict_heatmap(ev).collect())
     assert_same_rows(G.top_countries_from_cells(cells).collect(), G.top_countries_by_day(ev).collect())
     assert_same_rows(tone.daily_country_tone_from_cells(cells).collect(), tone.daily_country_tone(ev).collect())
+
+
+def test_shared_edges_and_daily_equal_direct_outputs(spark):
+    ev = _inputs(spark, "odd").news_events
+    edges = actors.country_edge_cells(ev)
+    assert_same_rows(actors.graph_from_cells(edges).collect(), actors.interaction_graph(ev).collect())
+    assert_same_rows(actors.pairs_from_cells(edges).collect(), actors.conflict_pairs(ev).collect())
+    assert_same_rows(tone.correlation_from_daily(tone.daily_tone_conflict(ev)).collect(),
+                     tone.tone_conflict_correlation(ev).collect())
