@@ -58,7 +58,7 @@ MENTION_FIELDS: list[tuple[str, T.DataType]] = [
     ("mentiondocoriginalreporter", _S), ("mentiondocoriginalsource", _S),
 ]
 
-# The 27 document-annotation (GKG) fields, in feed order.
+# The 27 document-annotation fields, in feed order.
 GKG_FIELDS: list[tuple[str, T.DataType]] = (
     [("gkgrecordid", _S), ("date", _L), ("sourcecollectionidentifier", _I)]
     + [(c, _S) for c in (
