@@ -179,3 +179,23 @@ def test_retained_views_hide_expired_batches(spark):
     assert spark.sql("SELECT count(*) FROM mentions").first()[0] == 1
     spark.catalog.dropTempView("news_events")
     spark.catalog.dropTempView("mentions")
+
+
+def test_heatmap_snapshot_then_later_changes(spark, scratch):
+    from newswire.streaming import heatmap
+
+    sink = f"{scratch}/heat_sink"
+    day = dt.date(2026, 3, 1)
+
+    def change(batch_id, rows):
+        df = spark.createDataFrame([(day, c, a, n) for c, a, n in rows],
+                                   "day date, country string, avg_intensity double, conflict_events bigint")
+        df.write.mode("overwrite").parquet(f"{sink}/changes/batch_id={batch_id}")
+
+    change(0, [("AX", -1.0, 1), ("BX", -2.0, 1)])
+    change(1, [("AX", -1.5, 2)])
+    assert heatmap.compact_heatmap(spark, sink) == 1
+    change(2, [("BX", -3.0, 3)])
+    got = sorted((r["country"], r["avg_intensity"], r["conflict_events"])
+                 for r in heatmap.current_heatmap(spark, sink).collect())
+    assert got == [("AX", -1.5, 2), ("BX", -3.0, 3)]
