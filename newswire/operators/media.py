@@ -251,8 +251,6 @@ def orphan_mentions(mentions: DataFrame, ev: DataFrame) -> DataFrame:
     return per.join(known, per["event_id"] == known["_id"], "left_anti")
 
 
-
-
 def outlet_reach(mentions: DataFrame, ev: DataFrame) -> DataFrame:
     """Per outlet: mentions, distinct events and action countries covered, share of all mentions.
 
