@@ -69,6 +69,9 @@ def test_plans_prune_push_and_broadcast(spark):
     assert "BroadcastHashJoin" in regions or "BroadcastExchange" in regions
     religion = actors.religion_conflicts_by_region(inputs.news_events, inputs.country_regions)
     assert plan_text(religion).count("FileScan parquet") == 2  # events once, lookup once
+    assert plan_text(actors.ethnic_conflicts(inputs.news_events)).count("FileScan parquet") == 1
+    themes = plan_text(topics.top_themes_by_region_year(inputs.gkg, inputs.country_regions))
+    assert "BroadcastHashJoin" in themes and "WindowGroupLimit" in themes
     for df in (media.source_diversity(inputs.mentions, inputs.news_events),
                topics.top_themes_by_region_year(inputs.gkg, inputs.country_regions),
                media.breaking_news(inputs.mentions)):
