@@ -31,3 +31,14 @@ def route_manifest(manifest: DataFrame) -> DataFrame:
     )
     return (parsed.where((F.col("_n") == 3) & F.col("target_table").isNotNull())
                   .select("polled_at", "size", "checksum", "url", "target_table"))
+
+
+def listed_archives(archives: DataFrame, routed: DataFrame) -> DataFrame:
+    """The landed archives that some routed update-list row names, for loading.
+
+    A row names an archive when the last ``/`` segment of its URL equals the
+    archive name exactly.  A semi-join: an archive listed twice is kept once,
+    and its bytes never meet the (small) list in a shuffle of their own.
+    """
+    names = routed.select(F.substring_index("url", "/", -1).alias("_name"))
+    return archives.join(names, archives["archive_name"] == names["_name"], "left_semi")

@@ -199,3 +199,17 @@ def test_heatmap_snapshot_then_later_changes(spark, scratch):
     got = sorted((r["country"], r["avg_intensity"], r["conflict_events"])
                  for r in heatmap.current_heatmap(spark, sink).collect())
     assert got == [("AX", -1.5, 2), ("BX", -3.0, 3)]
+
+
+def test_listed_archives_selects_routed_files(spark):
+    from newswire.sources.manifest import listed_archives
+
+    arch = spark.createDataFrame([("20260301000000.gkg.csv.zip", b"x"), ("stray.gkg.csv.zip", b"y")],
+                                 "archive_name string, content binary")
+    # Made-up update-list lines; one names the first archive twice.
+    manifest = spark.createDataFrame(
+        [("1 a http://h/20260301000000.gkg.csv.zip", dt.datetime(2026, 3, 1)),
+         ("1 a http://h/20260301000000.gkg.csv.zip", dt.datetime(2026, 3, 1)),
+         ("1 a http://h/other.export.CSV.zip", dt.datetime(2026, 3, 1))], FEED_MANIFEST)
+    got = [r["archive_name"] for r in listed_archives(arch, route_manifest(manifest)).collect()]
+    assert got == ["20260301000000.gkg.csv.zip"]
