@@ -22,3 +22,13 @@ def test_job_runs(spark, name):
     assert len(df.columns) == len(set(df.columns))
     if name in NON_EMPTY:
         assert rows
+
+
+def test_command_line_stores_a_result(spark, scratch):
+    from newswire.__main__ import available, main
+
+    assert "conflict_heatmap" in available()
+    out = f"{scratch}/cli"
+    assert main(["conflict_heatmap", f"{data_dir()}/sf0.001", "--out", out]) == 0
+    stored = spark.read.parquet(f"{out}/conflict_heatmap")
+    assert stored.count() == jobs.run_conflict_heatmap(spark, f"{data_dir()}/sf0.001").count()
