@@ -167,3 +167,9 @@ def test_outlet_reach_counts_orphans_without_country(spark):
     got = {r["outlet"]: (r["mentions"], r["events"], r["countries"], r["share"])
            for r in media.outlet_reach(ms, ev).collect()}
     assert got == {"a": (4, 3, 2, 0.8), "b": (1, 1, 1, 0.2)}
+
+
+def test_least_covered_ranked_flag(spark):
+    ev = R.events(spark, [{"actiongeo_countrycode": c} for c in ("BX", "AX", "AX", "CX")])
+    assert [tuple(r) for r in geography.least_covered_countries(ev, k=2, ranked=True).orderBy("rank").collect()] == [
+        ("BX", 1, 1), ("CX", 1, 2)]
