@@ -146,14 +146,21 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     return archives.select("archive_name", "content").mapInArrow(_unzip_lines, LINES_SCHEMA)
 
 
+def _fields() -> Column:
+    return F.split(F.col("line"), "\t", -1)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``target_table``, ``batch_ts``, ``fields``, ``field_count`` and ``accepted``."""
-    fields = F.split(F.col("line"), "\t", -1)
+    """Add ``target_table``, ``batch_ts``, ``field_count`` and ``accepted``.
+
+    The split fields are not kept: binding splits the accepted lines again,
+    which is cheaper than caching every line twice.
+    """
     table = archive_target(F.col("archive_name"))
     return (lines.withColumns({"target_table": table,
                                BATCH_TS: archive_batch(F.col("archive_name")),
-                               "fields": fields})
-                 .withColumn("field_count", F.size("fields"))
+                               # Tabs + 1, counted without building the field array.
+                               "field_count": F.length("line") - F.length(F.translate("line", "\t", "")) + 1})
                  .withColumn("accepted", F.coalesce(
                      F.col("field_count") == expected_fields(F.col("target_table")), F.lit(False))))
 
@@ -166,9 +173,10 @@ def bind_fields(classified: DataFrame, table: str) -> DataFrame:
     """
     cols = []
     for i, (name, dtype) in enumerate(FEED_FIELDS[table]):
-        raw = F.nullif(F.get(F.col("fields"), i), F.lit(""))
+        raw = F.nullif(F.get(F.col("_fields"), i), F.lit(""))
         cols.append((raw if isinstance(dtype, T.StringType) else raw.try_cast(dtype)).alias(name))
     return (classified.where(F.col("accepted") & (F.col("target_table") == table))
+                      .withColumn("_fields", _fields())
                       .select(*cols, F.col(BATCH_TS)))
 
 
