@@ -140,3 +140,21 @@ def test_shared_edges_and_daily_equal_direct_outputs(spark):
     assert_same_rows(actors.pairs_from_cells(edges).collect(), actors.conflict_pairs(ev).collect())
     assert_same_rows(tone.correlation_from_daily(tone.daily_tone_conflict(ev)).collect(),
                      tone.tone_conflict_correlation(ev).collect())
+
+
+def test_time_keys_do_not_depend_on_session_time_zone(spark):
+    ms = _inputs(spark, "sf0.001").mentions
+    ev = _inputs(spark, "sf0.001").news_events
+
+    def snapshot():
+        hours = media.hourly_mentions(ms).select("event_id", F.unix_seconds("hour").alias("h"), "mentions")
+        days = geography.conflict_heatmap(ev).select(F.unix_date("day").alias("d"), "country", "conflict_events")
+        return sorted(map(tuple, hours.collect())), sorted(map(tuple, days.collect()))
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
