@@ -173,3 +173,10 @@ def test_least_covered_ranked_flag(spark):
     ev = R.events(spark, [{"actiongeo_countrycode": c} for c in ("BX", "AX", "AX", "CX")])
     assert [tuple(r) for r in geography.least_covered_countries(ev, k=2, ranked=True).orderBy("rank").collect()] == [
         ("BX", 1, 1), ("CX", 1, 2)]
+
+
+def test_approximate_top_organizations_on_empty_and_small_input(spark):
+    empty = R.gkg(spark, [{"organizations": None}, {"organizations": ";;"}])
+    assert topics.top_organizations_approx(empty).count() == 0
+    few = R.gkg(spark, [{"organizations": "a;b;a"}, {"organizations": "b;a"}])
+    assert by(topics.top_organizations_approx(few), "organization", "mentions") == [("a", 3), ("b", 2)]
