@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newswire.llm import line_dedup, mixing, quality_rules
+from newswire.llm import bpe, language, line_dedup, mixing, quality_classifier, quality_rules
+
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -26,3 +30,24 @@ def run_source_mixing(spark: SparkSession, root: str) -> DataFrame:
 def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts behind the quality rules and the verdict, per document."""
     return quality_rules.quality_report(read(spark, root, "documents"))
+
+
+def run_quality_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from its own style and its source's record."""
+    return quality_classifier.score_documents(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def run_language_id(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language per document; a quarter of the documents, by a hash of the id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read(spark, root, "documents").select("doc_id", "text", "lang", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    model = language.train(docs.where(~F.col("held_out")))
+    return language.identify(docs.drop("lang"), model).drop("text")
+
+
+def run_byte_bpe(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count and digests of every document's ids and of the text decoded from them."""
+    ranks = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}"
+    coded = bpe.tokenize(read(spark, root, "documents").select("doc_id", "text"), ranks)
+    return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2(bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
