@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newswire.llm import bpe, language, line_dedup, mixing, quality_classifier, quality_rules
+from newswire.llm import bpe, language, line_dedup, mixing, ngram_join, quality_classifier, quality_rules
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -51,3 +51,8 @@ def run_byte_bpe(spark: SparkSession, root: str, tokenizer_dir: str | None = Non
     coded = bpe.tokenize(read(spark, root, "documents").select("doc_id", "text"), ranks)
     return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2(bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def run_ngram_join(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near-duplicates of every document."""
+    return ngram_join.near_duplicates(read(spark, root, "documents"))
