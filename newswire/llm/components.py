@@ -11,8 +11,9 @@ from newswire.llm.store import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``a, b``), the component being its smallest node.
 
-    Each round maps every node to the neighbour, or itself, that comes first in an order drawn
-    anew, and contracts the graph by that map; a constant share of the nodes goes with each round.
+    Each round maps every node to the neighbour, or itself, that comes first in some order, and
+    contracts the graph by that map.  The first order is the nodes' own, which takes in groups around their smallest
+    node at once; later ones are drawn anew, so that a constant share of the nodes goes with each round.
     Nothing but the test for remaining edges reaches the driver.
     """
     rest = stored(edges.where("a <> b").select("a", "b").distinct(), "edges")
@@ -20,10 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
                     .withColumn("label", F.col("node")), "labels")
     turn = 0
     while not rest.isEmpty():
+        order = (lambda node: F.lit(0)) if turn == 0 else (lambda node, turn=turn: F.xxhash64(F.lit(turn), node))
         turn += 1
-        rank = F.struct(F.xxhash64(F.lit(turn), "near"), "near")
+        rank = F.struct(order("near"), "near")
         both = rest.select("a", F.col("b").alias("near")).union(rest.select("b", "a"))
-        first = F.least(F.min(rank), F.struct(F.xxhash64(F.lit(turn), "a"), F.col("a").alias("near")))
+        first = F.least(F.min(rank), F.struct(order("a"), F.col("a").alias("near")))
         moved = stored(both.groupBy("a").agg(first["near"].alias("to")).where("a <> to")
                        .withColumnRenamed("a", "old"), "moves")
         rest = stored(_follow(_follow(rest, moved, "a"), moved, "b").where("a <> b").distinct(), "edges")

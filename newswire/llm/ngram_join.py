@@ -32,7 +32,9 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for k in range(0, len(batch), TEXTS_AT_ONCE):
                 sets = list(shingle_sets(batch["text"].iloc[k:k + TEXTS_AT_ONCE].tolist(), width))
-                found, n = np.unique(np.concatenate(sets), return_counts=True)
+                every = np.sort(np.concatenate(sets))
+                first = np.flatnonzero(np.diff(every, prepend=~every[:1]))
+                found, n = every[first], np.diff(first, append=len(every))
                 often = n > 3 + len(sets) // 200
                 yield pd.DataFrame({"shingle": found[often].view(np.int64), "n": n[often]})
 
