@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newswire.llm import bpe, language, line_dedup, mixing, ngram_join, quality_classifier, quality_rules
+from newswire.llm import (
+    bpe,
+    embedding_dedup,
+    html_text,
+    language,
+    line_dedup,
+    mixing,
+    ngram_join,
+    quality_classifier,
+    quality_rules,
+)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -56,3 +66,14 @@ def run_byte_bpe(spark: SparkSession, root: str, tokenizer_dir: str | None = Non
 def run_ngram_join(spark: SparkSession, root: str) -> DataFrame:
     """Group of near-duplicates of every document."""
     return ngram_join.near_duplicates(read(spark, root, "documents"))
+
+
+def run_embedding_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of near-duplicates of every vector."""
+    return embedding_dedup.near_duplicate_vectors(read(spark, root, "embeddings"))
+
+
+def run_html_text(spark: SparkSession, root: str) -> DataFrame:
+    """Article text of every web page."""
+    pages = html_text.extract_main_text(read(spark, root, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
