@@ -15,6 +15,7 @@ from newswire.llm import (
     line_dedup,
     mixing,
     ngram_join,
+    personal_data,
     quality_classifier,
     quality_rules,
 )
@@ -77,3 +78,12 @@ def run_html_text(spark: SparkSession, root: str) -> DataFrame:
     """Article text of every web page."""
     pages = html_text.extract_main_text(read(spark, root, "pages"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def run_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: seeds counted by kind, and all spans."""
+    found = personal_data.find_personal_data(read(spark, root, "documents"))
+    counts = [F.expr(f"cast(size(filter(seeds, s -> s.kind = {k})) as long)").alias(f"n_{kind}")
+              for k, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_text("seeds"), 256).alias("base_sha256"),
+                        personal_data.spans_text("spans").alias("spans"))
