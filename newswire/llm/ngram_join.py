@@ -22,44 +22,67 @@ PERCENT = 75
 WIDTH = 5
 BITMAP_WORDS = 4
 # Size of the list of common shingles that every task gets (8 bytes each); it steers the order, not the result.
-COMMON = 100_000
+COMMON = 200_000
+COUNTED_AT_ONCE = 4_000_000
 TEXTS_AT_ONCE = 2_000
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """Shingles that many texts hold, counted over all of them; a task reports what is common among its own texts."""
+    def often(sets: list[np.ndarray]) -> pd.DataFrame:
+        every = np.sort(np.concatenate(sets))
+        first = np.flatnonzero(np.diff(every, prepend=~every[:1]))
+        n = np.diff(first, append=len(every))
+        return pd.DataFrame({"shingle": every[first][n > 3].view(np.int64), "n": n[n > 3]})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sets: list[np.ndarray] = []
+        size = 0
         for batch in batches:
-            for k in range(0, len(batch), TEXTS_AT_ONCE):
-                sets = list(shingle_sets(batch["text"].iloc[k:k + TEXTS_AT_ONCE].tolist(), width))
-                every = np.sort(np.concatenate(sets))
-                first = np.flatnonzero(np.diff(every, prepend=~every[:1]))
-                found, n = every[first], np.diff(first, append=len(every))
-                often = n > 3 + len(sets) // 200
-                yield pd.DataFrame({"shingle": found[often].view(np.int64), "n": n[often]})
+            for found in shingle_sets(batch["text"].tolist(), width):
+                sets.append(found)
+                size += len(found)
+                if size >= COUNTED_AT_ONCE:
+                    yield often(sets)
+                    sets, size = [], 0
+        if sets:
+            yield often(sets)
 
     top = (docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toPandas())
     return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def bitmap(shingles: np.ndarray) -> list[int]:
-    """A bitmap of ``64 * BITMAP_WORDS`` bits with one bit set per shingle."""
-    bits = np.zeros(64 * BITMAP_WORDS, dtype=bool)
-    bits[shingles % np.uint64(len(bits))] = True
-    return np.packbits(bits).view(np.int64).tolist()
+def bitmap(shingles: np.ndarray, n_bits: int) -> np.ndarray:
+    """A bitmap of ``n_bits``, a power of two, with one bit set per shingle."""
+    bits = np.zeros(n_bits, dtype=bool)
+    bits[shingles & np.uint64(n_bits - 1)] = True
+    return np.packbits(bits)
+
+
+def fine_bits(size: int) -> int:
+    """Bits of the second bitmap: two to four per shingle, equal within a size band."""
+    return max(64, 2 << max(size - 1, 0).bit_length())
+
+
+def most_shared(a_size: int, a: bytes, b_size: int, b: bytes) -> int:
+    """The largest overlap that two bitmaps allow; the longer one is folded onto the shorter."""
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    width = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(z.reshape(-1, width), axis=0) for z in (x, y))
+    return min(a_size - int(np.bitwise_count(x & ~y).sum()), b_size - int(np.bitwise_count(y & ~x).sum()))
 
 
 def shingle_keys(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Rows ``doc_id, size, digest, bits, shingle`` for the shingles over which a text can meet a similar one.
+    """``doc_id, size, digest, bits, fine, shingles``: two bitmaps and the shingles over which a text can meet a similar one.
 
-    Texts without words give one row with size 0 and no shingle.
+    Texts without words have size 0 and no shingle.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for k in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.iloc[k:k + TEXTS_AT_ONCE]
-                ids, sizes, digests, bits, keys = [], [], [], [], []
+                ids, sizes, digests, bits, fine, keys = [], [], [], [], [], []
                 for doc_id, s in zip(part["doc_id"], shingle_sets(part["text"].tolist(), width)):
                     at = np.minimum(np.searchsorted(common, s), max(len(common) - 1, 0))
                     late = common[at] == s if len(common) else np.zeros(len(s), dtype=bool)
@@ -68,12 +91,14 @@ def shingle_keys(docs: DataFrame, common: np.ndarray, width: int, percent: int)
                     ids.append(doc_id)
                     sizes.append(len(s))
                     digests.append(int(np.bitwise_xor.reduce(s * s + (s >> np.uint64(7)), initial=0).view(np.int64)) if len(s) else 0)
-                    bits.append(bitmap(s))
+                    bits.append(bitmap(s, 64 * BITMAP_WORDS).view(np.int64))
+                    fine.append(bitmap(s, fine_bits(len(s))).tobytes())
                     keys.append(key)
-                yield pd.DataFrame({"doc_id": ids, "size": sizes, "digest": digests, "bits": bits, "shingles": keys})
+                yield pd.DataFrame({"doc_id": ids, "size": sizes, "digest": digests, "bits": bits, "fine": fine,
+                                    "shingles": keys})
 
     return (docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-            .mapInPandas(run, "doc_id long, size long, digest long, bits array<long>, shingles array<long>"))
+            .mapInPandas(run, "doc_id long, size long, digest long, bits array<long>, fine binary, shingles array<long>"))
 
 
 def can_be_similar(percent: int) -> Column:
@@ -91,36 +116,40 @@ def similar_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame, width: in
     """The rows ``a, b`` of ``pairs`` whose texts are similar: bounds first, then the exact intersection."""
     def side(name: str) -> DataFrame:
         return texts.select(*[F.col(c).alias(name if c == "doc_id" else f"{name}_{c}")
-                              for c in ("doc_id", "size", "digest", "bits")])
+                              for c in ("doc_id", "size", "bits", "fine")])
 
-    open_pairs = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(can_be_similar(percent))
-                        .withColumn("same", F.expr("a_size = b_size and a_digest = b_digest"))
-                        .select("a", "b", "same"), "pairs")
-    unsure = open_pairs.where("not same").drop("same")
-    needed = stored(unsure.select(F.col("a").alias("_id")).union(unsure.select("b")).distinct(), "pair-ids")
+    @F.pandas_udf("boolean")
+    def room(a_size: pd.Series, a: pd.Series, b_size: pd.Series, b: pd.Series) -> pd.Series:
+        most = [most_shared(*row) for row in zip(a_size, a, b_size, b)]
+        return pd.Series([100 * n >= percent * (x + y - n) for n, x, y in zip(most, a_size, b_size)], dtype=bool)
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for k in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[k:k + TEXTS_AT_ONCE]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [
-                    s.tobytes() for s in shingle_sets(part["text"].tolist(), width)]})
+    unsure = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(can_be_similar(percent))
+                    .where(room("a_size", "a_fine", "b_size", "b_fine")).select("a", "b"), "pairs")
+    needed = stored(unsure.select(F.col("a").alias("_id")).union(unsure.select("b")).distinct(), "pair-ids")
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
-        for x, y in zip(a, b):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        for x, y in zip(shingle_sets(a.tolist(), width), shingle_sets(b.tolist(), width)):
             both = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    arrays = stored(docs.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("_id"), "left_semi")
-                    .mapInPandas(pack, "doc_id long, shingles binary"), "shingle-sets")
-    exact = (unsure.join(arrays.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-             .join(arrays.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-             .where(similar("x", "y")))
-    return open_pairs.where("same").select("a", "b").union(exact.select("a", "b"))
+    found = stored(docs.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("_id"), "left_semi")
+                   .dropDuplicates(["doc_id"]), "pair-texts")
+    return (unsure.join(found.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
+            .join(found.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
+            .where(similar("x", "y")).select("a", "b"))
+
+
+def still_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """``shingle, doc_id, group, main, main_doc`` where texts of several groups meet; ``main`` is one of the groups, ``main_doc`` a text of it."""
+    grouped = (shared.join(groups, F.col("doc_id") == F.col("node"), "left")
+               .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group")))
+    mixed = (grouped.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("other"),
+                                            F.min_by("doc_id", F.struct("group", "doc_id")).alias("main_doc"))
+             .where("main <> other").drop("other"))
+    return stored(grouped.join(mixed, "shingle"), "apart")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
@@ -130,30 +159,40 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
     id is its smallest document.  Texts without words link with nothing.  Rows repeating an id are copies;
     rows without an id keep a null component.
 
-    First every text is compared with the smallest id it meets over each shingle, which joins groups of
-    copies in a number of pairs that grows with the texts.  Pairs left to compare are those that
-    meet over a shingle but ended in different groups.
+    Texts with equal sets are represented by one.  Each of these is first compared with one other, the
+    smallest id over a shingle that it meets most often, which joins groups of copies in as many pairs as there are
+    texts.  Texts that meet a larger group over a shingle but are not in it try one of its texts there.
+    Pairs left to compare are those that meet over a shingle but are still in different groups.
     """
     keyed = stored(shingle_keys(docs, common_shingles(docs, width), width, percent), "shingle-keys")
-    texts = keyed.drop("shingles").dropDuplicates(["doc_id"])
-    keys = keyed.select("doc_id", F.explode("shingles").alias("shingle"))
+    equal = keyed.where("size > 0").groupBy("size", "digest").agg(F.min("doc_id").alias("a"))
+    copies = stored(keyed.select("doc_id", "size", "digest").join(equal, ["size", "digest"])
+                    .where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct(), "copies")
+    texts = stored(keyed.join(copies, F.col("doc_id") == F.col("b"), "left_anti").dropDuplicates(["doc_id"]), "texts")
+    keys = texts.select("doc_id", F.explode("shingles").alias("shingle"))
     met = (keys.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
            .where("first <> last").drop("last"))
     shared = stored(keys.join(met, "shingle"), "shared-shingles")
-    to_first = shared.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(similar_pairs(docs, texts, to_first, width, percent), "links")
+    to_first = (shared.where("doc_id <> first").groupBy("doc_id", "first").agg(F.count("*").alias("n"))
+                .groupBy(F.col("doc_id").alias("b")).agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("a"))
+                .select("a", "b"))
+    links = stored(similar_pairs(docs, texts, to_first, width, percent).union(copies), "links")
     groups = stored(connected_components(links), "groups")
 
-    grouped = (shared.join(groups, F.col("doc_id") == F.col("node"), "left")
-               .select("shingle", "doc_id", "first", F.coalesce("component", "doc_id").alias("group")))
-    mixed = (grouped.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("other"))
-             .where("main <> other").drop("other"))
-    apart = stored(grouped.join(mixed, "shingle").join(
-        texts.select("doc_id", "size", "bits"), "doc_id"), "apart")
+    apart = still_apart(shared, groups)
+    to_main = (apart.where("group <> main").select(F.least("main_doc", "doc_id").alias("a"),
+                                                   F.greatest("main_doc", "doc_id").alias("b")).distinct())
+    more = stored(similar_pairs(docs, texts, to_main, width, percent), "links")
+    links = links.union(more)
+    if not more.isEmpty():
+        groups = stored(connected_components(links), "groups")
+        apart = still_apart(shared, groups)
+
+    apart = stored(apart.join(texts.select("doc_id", "size", "bits"), "doc_id"), "apart")
     a = apart.where("group <> main").select("shingle", *[F.col(c).alias(f"a_{c}") for c in ("doc_id", "group", "main", "size", "bits")])
-    b = apart.select("shingle", "first", *[F.col(c).alias(f"b_{c}") for c in ("doc_id", "group", "size", "bits")])
-    untried = "a_group <> b_group and (b_group = a_main or a_doc_id < b_doc_id) and first not in (a_doc_id, b_doc_id)"
-    across = (a.join(b, "shingle").where(untried).where(can_be_similar(percent))
+    b = apart.select("shingle", *[F.col(c).alias(f"b_{c}") for c in ("doc_id", "group", "size", "bits")])
+    once = "a_group <> b_group and (b_group = a_main or a_doc_id < b_doc_id)"
+    across = (a.join(b, "shingle").where(once).where(can_be_similar(percent))
               .select(F.least("a_doc_id", "b_doc_id").alias("a"), F.greatest("a_doc_id", "b_doc_id").alias("b")).distinct())
     more = stored(similar_pairs(docs, texts, across, width, percent), "links")
     if not more.isEmpty():
