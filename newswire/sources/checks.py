@@ -32,6 +32,6 @@ def region_lookup_check(regions: DataFrame) -> DataFrame:
     per_code = regions.groupBy("country_code").agg(F.countDistinct("region").alias("regions"))
     several = per_code.where(F.col("regions") > 1).select(
         "country_code", F.lit("several regions").alias("issue"), "regions")
-    malformed = per_code.where(~F.coalesce(F.col("country_code").rlike("^[A-Z]{2}$"), F.lit(False))).select(
+    malformed = per_code.where(~F.coalesce(F.col("country_code").rlike(r"\A[A-Z]{2}\z"), F.lit(False))).select(
         "country_code", F.lit("malformed").alias("issue"), "regions")
     return several.unionByName(malformed)

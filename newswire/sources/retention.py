@@ -27,13 +27,16 @@ def retention_cutoff(as_of: int | datetime, keep: timedelta = timedelta(hours=1)
     return datetime_to_key(as_of_dt - keep)
 
 
-def retain_recent(df: DataFrame, as_of: int | datetime,
+def retain_recent(df: DataFrame, as_of: int | datetime | None,
                   keep: timedelta = timedelta(hours=1)) -> DataFrame:
     """Rows of batches at or after ``as_of - keep``; strictly older batches expire.
 
     The cutoff becomes a literal key, so the filter reaches the scan and prunes
-    whole ``batch_ts`` partitions of a stored table.
+    whole ``batch_ts`` partitions of a stored table.  ``as_of`` is null only where
+    there is no batch at all, and then nothing expires.
     """
+    if as_of is None:
+        return df
     return df.where(F.col("batch_ts") >= F.lit(retention_cutoff(as_of, keep)))
 
 
