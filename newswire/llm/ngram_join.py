@@ -101,17 +101,27 @@ def shingle_keys(docs: DataFrame, common: np.ndarray, width: int, percent: int)
             .mapInPandas(run, "doc_id long, size long, digest long, bits array<long>, fine binary, shingles array<long>"))
 
 
-def can_be_similar(percent: int) -> Column:
+def can_be_similar(percent: int, *limits: str) -> Column:
     """Whether sizes and bitmaps of texts ``a`` and ``b`` leave room for the similarity.
 
     A bit set for ``a`` alone stands for at least one shingle that ``b`` lacks, so the overlap is at
-    most ``a_size`` less such bits, and the same from ``b``'s side.
+    most ``a_size`` less such bits, and the same from ``b``'s side.  ``limits`` are further columns that bound it.
     """
     alone = " + ".join("bit_count({0}_bits[%d] & ~{1}_bits[%d])" % (k, k) for k in range(BITMAP_WORDS))
-    most = f"least(a_size - ({alone.format('a', 'b')}), b_size - ({alone.format('b', 'a')}))"
+    sides = [f"a_size - ({alone.format('a', 'b')})", f"b_size - ({alone.format('b', 'a')})"]
+    most = f"least({', '.join([*limits, *sides])})"
     return F.expr(f"100 * {most} >= {percent} * (a_size + b_size - {most})")
 
 
+def enough_met(percent: int) -> Column:
+    """Whether texts ``a`` and ``b`` meet others over enough shingles (``a_met``, ``b_met``) to be similar.
+
+    Of the shingles that the text whose keys end first can meet over, a similar text lacks no more than the similarity allows.
+    """
+    return F.expr(f"(least(a_met, b_met) - 1 + ceil({percent} * greatest(a_size, b_size) / 100)) * {100 + percent}"
+                  f" >= {percent} * (a_size + b_size)")
+
+
 def similar_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The rows ``a, b`` of ``pairs`` whose texts are similar: bounds first, then the exact intersection."""
     def side(name: str) -> DataFrame:
@@ -152,6 +162,30 @@ def still_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(grouped.join(mixed, "shingle"), "apart")
 
 
+def held_elsewhere(texts: DataFrame, width: int) -> DataFrame:
+    """``doc_id, elsewhere`` for the ``outer`` rows of ``texts`` (``doc_id, group, outer, text``).
+
+    ``elsewhere`` counts a text's shingles that texts of other groups hold, which bounds its overlap with any of them.
+    """
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for k in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[k:k + TEXTS_AT_ONCE]
+                sets = list(shingle_sets(part["text"].tolist(), width))
+                sizes = [len(s) for s in sets]
+                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), sizes),
+                                    "group": np.repeat(part["group"].to_numpy(), sizes),
+                                    "shingle": np.concatenate(sets).view(np.int64)})
+
+    def shingles(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", "group", "text").mapInPandas(spread, "doc_id long, group long, shingle long")
+
+    mixed = (shingles(texts).groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+             .where("least <> most").select("shingle"))
+    return (shingles(texts.where("outer")).join(mixed, "shingle", "left_semi")
+            .groupBy("doc_id").agg(F.count("*").alias("elsewhere")))
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -162,7 +196,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
     Texts with equal sets are represented by one.  Each of these is first compared with one other, the
     smallest id over a shingle that it meets most often, which joins groups of copies in as many pairs as there are
     texts.  Texts that meet a larger group over a shingle but are not in it try one of its texts there.
-    Pairs left to compare are those that meet over a shingle but are still in different groups.
+    Pairs left to compare are those that meet over a shingle but are still in different groups, unless one text has
+    too few shingles in common with all other groups together.
     """
     keyed = stored(shingle_keys(docs, common_shingles(docs, width), width, percent), "shingle-keys")
     equal = keyed.where("size > 0").groupBy("size", "digest").agg(F.min("doc_id").alias("a"))
@@ -188,13 +223,22 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
         groups = stored(connected_components(links), "groups")
         apart = still_apart(shared, groups)
 
-    apart = stored(apart.join(texts.select("doc_id", "size", "bits"), "doc_id"), "apart")
-    a = apart.where("group <> main").select("shingle", *[F.col(c).alias(f"a_{c}") for c in ("doc_id", "group", "main", "size", "bits")])
-    b = apart.select("shingle", *[F.col(c).alias(f"b_{c}") for c in ("doc_id", "group", "size", "bits")])
-    once = "a_group <> b_group and (b_group = a_main or a_doc_id < b_doc_id)"
-    across = (a.join(b, "shingle").where(once).where(can_be_similar(percent))
+    met = apart.groupBy("doc_id").agg(F.count("*").alias("met"))
+    apart = stored(apart.join(texts.select("doc_id", "size", "bits").join(met, "doc_id"), "doc_id"), "apart")
+    a = apart.where("group <> main").select("shingle", *[F.col(c).alias(f"a_{c}") for c in ("doc_id", "group", "main", "size", "bits", "met")])
+    b = apart.select(F.col("shingle").alias("b_shingle"), *[F.col(c).alias(f"b_{c}") for c in ("doc_id", "group", "size", "bits", "met")])
+    meet = F.expr("shingle = b_shingle and a_group <> b_group") & enough_met(percent)
+    # Texts with a possible partner, found without making the pairs.
+    partnered = (a.join(b, meet & can_be_similar(percent), "left_semi").selectExpr("a_doc_id as doc_id", "a_group as group", "true as outer")
+                 .union(b.join(a, meet & can_be_similar(percent), "left_semi").selectExpr("b_doc_id", "b_group", "false"))
+                 .groupBy("doc_id", "group").agg(F.max("outer").alias("outer")))
+    apart_texts = stored(docs.select("doc_id", "text").join(partnered, "doc_id").dropDuplicates(["doc_id"]), "apart-texts")
+    able = stored(held_elsewhere(apart_texts, width).select(F.col("doc_id").alias("a_doc_id"), "elsewhere"), "able")
+    once = F.expr("b_group = a_main or a_doc_id < b_doc_id")
+    across = (a.join(able, "a_doc_id").where(f"100 * elsewhere >= {percent} * a_size")
+              .join(b, meet & once & can_be_similar(percent, "elsewhere"))
               .select(F.least("a_doc_id", "b_doc_id").alias("a"), F.greatest("a_doc_id", "b_doc_id").alias("b")).distinct())
-    more = stored(similar_pairs(docs, texts, across, width, percent), "links")
+    more = stored(similar_pairs(apart_texts, texts, across, width, percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     return (keyed.select("doc_id", F.col("size").alias("n_shingles"))
