@@ -4,14 +4,15 @@ An archive is a zip holding one headerless tab-separated file.  Archives are
 unzipped on the executors (``mapInArrow``, one Python pass per archive that
 streams lines out in bounded chunks); splitting on tabs, binding fields by
 position and typing them then run as Spark expressions.  Accepted rows are
-written per table, partitioned by ``batch_ts``, replacing only the batches
-being loaded; lines of the wrong width go to a quarantine table.
+written per table, partitioned by ``batch_ts`` and archive, replacing only the
+archives being loaded; lines of the wrong width go to a quarantine table.
 """
 
 from __future__ import annotations
 
 import io
 import sys
+import time
 import zipfile
 from collections.abc import Iterator
 
@@ -47,6 +48,7 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("rejected", T.LongType()),
     T.StructField("target_table", T.StringType()),
     T.StructField(BATCH_TS, T.LongType()),
+    T.StructField("load_id", T.LongType()),
 ])
 
 REJECT_SCHEMA = T.StructType([
@@ -56,6 +58,7 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
     T.StructField("target_table", T.StringType()),
     T.StructField(BATCH_TS, T.LongType()),
+    T.StructField("load_id", T.LongType()),
 ])
 
 
@@ -103,8 +106,9 @@ def _unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 zf = zipfile.ZipFile(io.BytesIO(contents[i].as_py()))
                 members = [m for m in zf.infolist() if not m.is_dir()]
             except zipfile.BadZipFile:
-                continue
+                members = []
             if not members:
+                yield emit(name, 0, [""])
                 continue
             number = 1
             rest = b""
@@ -140,6 +144,8 @@ def _unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def archive_lines(archives: DataFrame) -> DataFrame:
     """``archive_name, line_number, line`` for every line of every archive.
 
+    An archive that cannot be opened, or holds no file, gives one empty line with number 0.
+
     Input columns: ``archive_name`` and ``content`` (the zip bytes).  An archive
     cannot be split, so parallelism is one task per group of archives.
     """
@@ -177,7 +183,7 @@ def bind_fields(classified: DataFrame, table: str) -> DataFrame:
         cols.append((raw if isinstance(dtype, T.StringType) else raw.try_cast(dtype)).alias(name))
     return (classified.where(F.col("accepted") & (F.col("target_table") == table))
                       .withColumn("_fields", _fields())
-                      .select(*cols, F.col(BATCH_TS)))
+                      .select(*cols, F.col(BATCH_TS), "archive_name"))
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
@@ -188,63 +194,58 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
                               BATCH_TS))
 
 
-def _write_partitions(df: DataFrame, path: str, by: tuple[str, ...] = (BATCH_TS,)) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*by).parquet(path))
-
-
 def write_raw(df: DataFrame, root: str, table: str) -> None:
-    """Store feed rows as ``<root>/<table>/batch_ts=...``, replacing only their batches."""
-    _write_partitions(df, f"{root.rstrip('/')}/{table}")
+    """Store feed rows as ``<root>/<table>/batch_ts=.../archive_name=...``, replacing only their archives."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(BATCH_TS, "archive_name").parquet(f"{root.rstrip('/')}/{table}"))
 
 
 def archive_ingest(spark: SparkSession, archives: DataFrame, out_root: str) -> DataFrame:
-    """Load archives into ``<out_root>/<table>/batch_ts=...`` and report each archive.
+    """Load archives into ``<out_root>/<table>`` and report each archive.
+
+    Only the rows of these archives are replaced: other archives of the same batch stay, and loading the same
+    archives again leaves the stored tables unchanged.  The load report (``archive_name, target_table, batch_ts,
+    lines, accepted, rejected``) is added to ``<out_root>/feed_load_report`` last and returned.  The latest
+    report of an archive says which stored rows and rejects count, so those of an earlier load never show.
 
-    Only the ``batch_ts`` partitions present in the archives are replaced, so
-    loading the same archives again leaves the stored tables unchanged.  The
-    load report (``archive_name, target_table, batch_ts, lines, accepted,
-    rejected``) is stored in ``<out_root>/feed_load_report`` and returned.
+    An archive that cannot be opened, or holds no file, has no lines and one reject with line number 0.
     """
     out_root = out_root.rstrip("/")
+    load_id = F.lit(time.time_ns()).alias("load_id")
     lines = classify_lines(archive_lines(archives)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for table in FEED_FIELDS:
             write_raw(bind_fields(lines, table), out_root, table)
-        # Quarantine and report hold rows of all three tables, so their
-        # partitions are per (table, batch): one archive each.
-        per_archive = ("target_table", BATCH_TS)
-        _write_partitions(rejected_lines(lines), f"{out_root}/{REJECTS}", per_archive)
+        rejected_lines(lines).select("*", load_id).write.mode("append").parquet(f"{out_root}/{REJECTS}")
         stats = lines.groupBy("archive_name").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("accepted")).alias("accepted"))
+            F.count_if(F.col("line_number") > 0).alias("lines"),
+            F.count_if(F.col("accepted")).alias("accepted"),
+            F.count_if(~F.col("accepted")).alias("rejected"))
         meta = archives.select("archive_name", archive_target(F.col("archive_name")).alias("target_table"),
                                archive_batch(F.col("archive_name")).alias(BATCH_TS))
-        report = (meta.join(stats, "archive_name", "left")
-                      .select("archive_name", "target_table", BATCH_TS,
-                              F.coalesce("lines", F.lit(0).cast("bigint")).alias("lines"),
-                              F.coalesce("accepted", F.lit(0).cast("bigint")).alias("accepted"))
-                      .withColumn("rejected", F.col("lines") - F.col("accepted")))
-        _write_partitions(report, f"{out_root}/{LOAD_REPORT}", per_archive)
+        report = meta.join(stats, "archive_name", "left").na.fill(0, ["lines", "accepted", "rejected"])
+        report.select("*", load_id).write.mode("append").parquet(f"{out_root}/{LOAD_REPORT}")
     finally:
         lines.unpersist()
-    names = archives.select(F.col("archive_name").alias("_name"))
-    stored = read_report(spark, out_root)
-    return stored.join(names, stored["archive_name"] == names["_name"], "left_semi")
+    return read_report(spark, out_root).join(archives.select("archive_name"), "archive_name", "left_semi")
+
+
+def _latest_loads(spark: SparkSession, out_root: str) -> DataFrame:
+    reports = spark.read.schema(REPORT_SCHEMA).parquet(f"{out_root.rstrip('/')}/{LOAD_REPORT}")
+    latest = F.struct("load_id", "target_table", BATCH_TS, "lines", "accepted", "rejected")
+    return reports.groupBy("archive_name").agg(F.max(latest).alias("r")).select("archive_name", "r.*")
 
 
 def read_report(spark: SparkSession, out_root: str) -> DataFrame:
-    """The stored load report, one row per loaded archive."""
-    path = f"{out_root.rstrip('/')}/{LOAD_REPORT}"
-    return (spark.read.schema(REPORT_SCHEMA).option("basePath", path).parquet(path)
-                 .select("archive_name", "target_table", BATCH_TS, "lines", "accepted", "rejected"))
+    """The latest load report of each archive, one row per archive."""
+    return _latest_loads(spark, out_root).drop("load_id")
 
 
 def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
-    """The stored quarantine of rejected feed lines."""
-    path = f"{out_root.rstrip('/')}/{REJECTS}"
-    return (spark.read.schema(REJECT_SCHEMA).option("basePath", path).parquet(path)
-                 .select("archive_name", "line_number", "target_table", "field_count", "line"))
+    """The feed lines that the latest load of each archive rejected."""
+    rejects = spark.read.schema(REJECT_SCHEMA).parquet(f"{out_root.rstrip('/')}/{REJECTS}")
+    return (rejects.join(_latest_loads(spark, out_root), ["archive_name", "load_id"], "left_semi")
+                   .select("archive_name", "line_number", "target_table", "field_count", "line"))
 
 
 def read_landed_archives(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
@@ -256,4 +257,8 @@ def read_landed_archives(spark: SparkSession, folder: str, pattern: str = "*.zip
 def read_loaded(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     """A table written by :func:`archive_ingest`, ``batch_ts`` as its last column."""
     path = f"{out_root.rstrip('/')}/{table}"
-    return spark.read.schema(SCHEMAS[table]).option("basePath", path).parquet(path)
+    schema = T.StructType([*SCHEMAS[table].fields, T.StructField("archive_name", T.StringType())])
+    # An archive left without accepted lines overwrites nothing; its earlier rows no longer count.
+    filled = read_report(spark, out_root).where("accepted > 0")
+    return (spark.read.schema(schema).option("basePath", path).parquet(path)
+                 .join(filled, "archive_name", "left_semi").select(*SCHEMAS[table].names))

@@ -29,8 +29,8 @@ def ingest_stream(spark: SparkSession, archives: DataFrame, out_root: str, check
                   available_now: bool = True, interval: str = "15 minutes") -> StreamingQuery:
     """Run :func:`archive_ingest` on every micro-batch of landed archives.
 
-    Ingest replaces whole ``batch_ts`` partitions, so a micro-batch replayed
-    after a failure rewrites the same partitions and adds nothing.  With
+    Ingest replaces the rows of each archive as a whole, so a micro-batch replayed
+    after a failure rewrites the same rows and adds nothing.  With
     ``available_now`` the job loads what has landed and stops; otherwise it
     polls every ``interval``.
     """

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newswire.plans.inputs import Inputs
 from newswire.plans.publish import publish_all
-from newswire.sources.archives import archive_ingest, read_loaded
+from newswire.sources.archives import archive_ingest, read_loaded, read_report
 from newswire.sources.retention import latest_batch, retain_recent
 
 STORED = ("news_events", "mentions", "gkg")
@@ -25,7 +25,7 @@ def retained_inputs(spark: SparkSession, raw_root: str, regions: DataFrame,
                     keep: timedelta) -> Inputs:
     """The stored raw tables restricted to batches kept at the newest stored batch."""
     tables = {t: read_loaded(spark, raw_root, t) for t in STORED}
-    as_of = latest_batch(tables)
+    as_of = latest_batch({"report": read_report(spark, raw_root).where("accepted > 0")})
     if as_of is not None:
         tables = {t: retain_recent(df, as_of, keep) for t, df in tables.items()}
     return Inputs(tables["news_events"], tables["mentions"], tables["gkg"], regions)

@@ -9,7 +9,7 @@ from datetime import timedelta
 
 from newswire.sources import archives, checks, merge, retention
 from newswire.sources.manifest import route_manifest
-from newswire.sources.sinks import store_result
+from newswire.sources.sinks import sink_options, store_result
 from newswire.sources.schemas import FEED_MANIFEST
 from newswire.operators import geography
 from tests import rows as R
@@ -54,6 +54,43 @@ def test_archive_binding_and_quarantine(spark, scratch):
     assert again.count() == 1 and archives.read_loaded(spark, out, "mentions").count() == 2
 
 
+def test_reloads_and_second_archives_lose_nothing(spark, scratch):
+    """Lines are made up for the test."""
+    def load(name, *lines):
+        content = _zip("x.csv", "".join(line + "\n" for line in lines).encode())
+        return archives.archive_ingest(spark, spark.createDataFrame([(name, content)], "archive_name string, content binary"), out)
+
+    def ids():
+        return sorted(r[0] for r in archives.read_loaded(spark, out, "mentions").select("globaleventid").collect())
+
+    out = f"{scratch}/reloads"
+    first, second = "20260301001500.mentions.CSV.zip", "20260301001500.translation.mentions.CSV.zip"
+    load(first, "1" + "\t" * 15)
+    load(second, "2" + "\t" * 15, "short")
+    assert ids() == [1, 2] and archives.read_report(spark, out).count() == 2
+    load(first, "now too short")
+    load(second, "2" + "\t" * 15)
+    assert ids() == [2]
+    assert [r["archive_name"] for r in archives.read_rejects(spark, out).collect()] == [first]
+    load(first, "3" + "\t" * 15)
+    assert ids() == [2, 3] and archives.read_rejects(spark, out).isEmpty()
+
+
+def test_unreadable_archive_is_quarantined(spark, scratch):
+    out = f"{scratch}/broken"
+    name = "20260301001500.gkg.csv.zip"
+    broken = spark.createDataFrame([(name, b"not a zip")], "archive_name string, content binary")
+    report = archives.archive_ingest(spark, broken, out).first()
+    assert (report["lines"], report["accepted"], report["rejected"]) == (0, 0, 1)
+    assert [(r["archive_name"], r["line_number"]) for r in archives.read_rejects(spark, out).collect()] == [(name, 0)]
+
+
+def test_results_in_a_database_keep_their_names():
+    assert sink_options("a", "jdbc", {"url": "u"}) == {"url": "u", "dbtable": "a"}
+    assert sink_options("b", "mongodb") == {"collection": "b"}
+    assert sink_options("a", "parquet") == {}
+
+
 def test_manifest_routing(spark):
     # Made-up update-list lines.
     lines = [("10  abc http://h/v2/20260301000000.export.CSV.zip\r",),
