@@ -203,8 +203,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
     equal = keyed.where("size > 0").groupBy("size", "digest").agg(F.min("doc_id").alias("a"))
     copies = stored(keyed.select("doc_id", "size", "digest").join(equal, ["size", "digest"])
                     .where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct(), "copies")
-    texts = stored(keyed.join(copies, F.col("doc_id") == F.col("b"), "left_anti").dropDuplicates(["doc_id"]), "texts")
-    keys = texts.select("doc_id", F.explode("shingles").alias("shingle"))
+    different = keyed.join(copies, F.col("doc_id") == F.col("b"), "left_anti")
+    texts = stored(different.drop("shingles").dropDuplicates(["doc_id"]), "texts")
+    keys = different.select("doc_id", F.explode("shingles").alias("shingle"))
     met = (keys.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
            .where("first <> last").drop("last"))
     shared = stored(keys.join(met, "shingle"), "shared-shingles")
