@@ -7,7 +7,7 @@ and makes "the hour before" a plain ``- 1``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newswire.functions import epoch_hour, hour_of_epoch, hour_of_prefix, hour_prefix, time_of
@@ -35,8 +35,8 @@ def media_coverage(ev: DataFrame) -> DataFrame:
               .withColumn("mentions_per_event", F.col("mentions") / F.col("events")))
 
 
-def hourly_counts(mentions: DataFrame) -> DataFrame:
-    """``event_id, hour_key, mentions``: mentions per event and epoch hour.
+def hourly_counts(mentions: DataFrame, **more: Column) -> DataFrame:
+    """``event_id, hour_key, mentions``: mentions per event and epoch hour, and the aggregates ``more`` of their rows.
 
     Mentions with no valid time or no event id are dropped.  Rows are grouped
     on the raw ``yyyyMMddHH`` prefix of their time key (after cheap minute and
@@ -46,13 +46,13 @@ def hourly_counts(mentions: DataFrame) -> DataFrame:
     heavily mentioned event from landing whole in one task.
     """
     per_prefix = (mentions.where(F.col(EVENT).isNotNull())
-                          .select(F.col(EVENT).alias("event_id"),
-                                  hour_prefix("mentiontimedate").alias("_prefix"))
+                          .withColumns({"event_id": F.col(EVENT), "_prefix": hour_prefix("mentiontimedate")})
                           .where(F.col("_prefix").isNotNull())
                           .groupBy("event_id", "_prefix")
-                          .agg(F.count(F.lit(1)).alias("mentions")))
-    return (per_prefix.select("event_id", epoch_hour(hour_of_prefix("_prefix")).alias("hour_key"), "mentions")
-                      .where(F.col("hour_key").isNotNull()))
+                          .agg(F.count(F.lit(1)).alias("mentions"), *[c.alias(name) for name, c in more.items()]))
+    # Depending on the count keeps the null test, and with it the parsing, above the aggregation.
+    hour = F.when(F.col("mentions") > 0, epoch_hour(hour_of_prefix("_prefix")))
+    return per_prefix.select("event_id", hour.alias("hour_key"), "mentions", *more).where(F.col("hour_key").isNotNull())
 
 
 def hourly_mentions(mentions: DataFrame) -> DataFrame:
@@ -277,16 +277,16 @@ def event_lifecycle(mentions: DataFrame, ev: DataFrame) -> DataFrame:
     """Per mentioned event: how fast coverage started, when it peaked, how front-loaded it was.
 
     ``latency_hours`` runs from the event's feed batch time (``dateadded``) to
-    the start of its first mention hour; ``peak_hour`` is the hour with the most
+    its first mention; ``peak_hour`` is the hour with the most
     mentions (earliest on ties); ``first_day_share`` is the share of its timed
     mentions within 24 hours of the first hour.  Built on the hourly counts, so
     each event contributes one row per hour it was mentioned in.
     """
-    hourly = hourly_counts(mentions)
+    hourly = hourly_counts(mentions, _earliest=F.min("mentiontimedate"))
     per_event = Window.partitionBy("event_id")
     with_first = hourly.withColumn("_first", F.min("hour_key").over(per_event))
     stats = (with_first.groupBy("event_id")
-                       .agg(F.min("_first").alias("_first"),
+                       .agg(F.min("_first").alias("_first"), F.min("_earliest").alias("_earliest"),
                             F.max_by("hour_key", F.struct(F.col("mentions"), -F.col("hour_key"))).alias("_peak"),
                             F.max("mentions").alias("peak_mentions"),
                             F.sum("mentions").alias("mentions"),
@@ -298,7 +298,7 @@ def event_lifecycle(mentions: DataFrame, ev: DataFrame) -> DataFrame:
     return joined.select(
         "event_id",
         hour_of_epoch("_first").alias("first_hour"),
-        ((F.col("_first") * 3600 - F.col("_added")) / 3600.0).alias("latency_hours"),
+        ((F.unix_seconds(time_of("_earliest")) - F.col("_added")) / 3600.0).alias("latency_hours"),
         hour_of_epoch("_peak").alias("peak_hour"),
         "peak_mentions", "mentions",
         (F.col("_first_day") / F.col("mentions")).alias("first_day_share"))

@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newswire.functions import day_of_prefix, list_tokens, location_country, year_of_prefix
 from newswire.operators.blocks import top_k_per_group, with_region
 
-# Functions of this module run inside Python workers; ship them by value so
-# executors need only PySpark and pyarrow, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _token_counts(gkg: DataFrame, column: str, out: str) -> DataFrame:
     return (gkg.select(F.explode(list_tokens(column)).alias(out))
@@ -76,40 +67,22 @@ def top_themes_by_region_year(gkg: DataFrame, regions: DataFrame, k: int = 10) -
                            ).select("region", "year", "theme", "frequency", "rank")
 
 
-# Counters kept per summary in the approximate top-k.  A Misra-Gries summary
-# with m counters undercounts any item by at most n / (m + 1) of its n input
-# tokens, and summed summaries keep that bound for the whole feed.
-DEFAULT_COUNTERS = 2000
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    summary = pd.Series(dtype="int64")
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        summary = summary.add(pdf["token"].value_counts(), fill_value=0).astype("int64")
-        if len(summary) > counters:
-            # Subtract the (m+1)-th largest count from every counter and drop
-            # the ones that reach zero: the mergeable form of Misra-Gries.
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    yield pd.DataFrame({"token": summary.index.astype(str), "count": summary.values.astype("int64")})
+# Organizations are first counted together in this many buckets, of which the fullest are counted one by one.
+BUCKETS = 65_536
+FULLEST = 1_000
 
 
-def top_organizations_approx(gkg: DataFrame, k: int = 10,
-                             counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Approximate top-``k`` organizations in memory bounded by ``counters`` per task.
+def top_organizations_approx(gkg: DataFrame, k: int = 10, buckets: int = BUCKETS, fullest: int = FULLEST) -> DataFrame:
+    """The top ``k`` organizations, without counting every organization on its own.
 
-    Each partition folds its tokens into a Misra-Gries summary of at most
-    ``counters`` entries (Arrow batches, vectorised with pandas); the summaries
-    are then summed per organization.  Every estimate is an undercount by at
-    most ``N / (counters + 1)`` of the ``N`` tokens, so it stays within 0.1% of
-    N with the default, and the true heavy hitters are returned.
+    Names are hashed into ``buckets`` counters, and only the names in the ``fullest`` ones are then counted, exactly.  A
+    name outside them is listed at most ``N / fullest`` times among ``N``, which is all that can be missed.  With no more than
+    ``fullest`` counters in use the result is exact; otherwise at least ``fullest`` names remain, so ``k`` up to that gives ``k`` rows.
     """
-    tokens = gkg.select(F.explode(list_tokens("organizations")).alias("token"))
-    summaries = tokens.mapInPandas(lambda it: _misra_gries(it, counters),
-                                   schema="token string, count long")
-    return (summaries.groupBy(F.col("token").alias("organization"))
-                     .agg(F.sum("count").alias("mentions"))
-                     .orderBy(F.col("mentions").desc(), F.col("organization").asc())
-                     .limit(k))
+    names = gkg.select(F.explode(list_tokens("organizations")).alias("organization"))
+    bucket = F.pmod(F.xxhash64("organization"), F.lit(buckets))
+    full = (names.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_n"))
+            .orderBy(F.desc("_n"), "_bucket").limit(fullest).select("_bucket"))
+    return (names.join(F.broadcast(full), bucket == F.col("_bucket"), "left_semi")
+            .groupBy("organization").agg(F.count("*").alias("mentions"))
+            .orderBy(F.desc("mentions"), "organization").limit(k))

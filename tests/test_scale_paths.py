@@ -29,10 +29,25 @@ def test_top_organizations_approx_bounds(spark):
     for org, c in exact.items():
         if c > kth + 0.002 * n:
             assert org in got
-    # Few counters force the summaries to evict; the bound scales with them.
-    small = {r["organization"]: r["mentions"] for r in topics.top_organizations_approx(g, counters=50).collect()}
-    for org, est in small.items():
-        assert exact[org] - n / 51 <= est <= exact[org]
+    # With few counters most names are never counted; those returned are exact, and only names up to n / 20 can be missed.
+    few = {r["organization"]: r["mentions"] for r in topics.top_organizations_approx(g, buckets=200, fullest=20).collect()}
+    assert len(few) == 10 and all(exact[org] == count for org, count in few.items())
+    assert all(org in few for org, c in exact.items() if c > kth + n / 20)
+
+
+def test_top_organizations_approx_on_flat_input(spark):
+    """More organizations than counters, each listed once, still give k rows; one listed often is found among them."""
+    flat = spark.range(100_000).select(F.concat(F.lit("org "), F.col("id").cast("string")).alias("organizations"))
+    assert [r["mentions"] for r in topics.top_organizations_approx(flat).collect()] == [1] * 10
+    often = flat.union(spark.range(300).select(F.lit("often").alias("organizations")))
+    assert tuple(topics.top_organizations_approx(often).first()) == ("often", 300)
+    assert "Python" not in plan_text(topics.top_organizations_approx(flat))
+
+
+def test_hours_are_parsed_once_per_group(spark):
+    """The time of a mention is parsed above the aggregation, not for every row."""
+    plan = plan_text(media.hourly_mentions(Inputs.read(spark, f"{data_dir()}/sf0.001").mentions))
+    assert "make_timestamp" in plan[:plan.rindex("HashAggregate")] and "make_timestamp" not in plan[plan.rindex("HashAggregate"):]
 
 
 def test_source_diversity_approx_within_bounds(spark):
