@@ -147,9 +147,9 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     An archive that cannot be opened, or holds no file, gives one empty line with number 0.
 
     Input columns: ``archive_name`` and ``content`` (the zip bytes).  An archive
-    cannot be split, so parallelism is one task per group of archives.
+    cannot be split, so archives are dealt out over all tasks: a few landed files can hold thousands of them.
     """
-    return archives.select("archive_name", "content").mapInArrow(_unzip_lines, LINES_SCHEMA)
+    return archives.select("archive_name", "content").repartition("archive_name").mapInArrow(_unzip_lines, LINES_SCHEMA)
 
 
 def _fields() -> Column:
