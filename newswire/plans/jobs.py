@@ -9,8 +9,10 @@ keyed by ``root`` so that runs over different table folders never mix.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newswire.operators import actors, explore, geography, media, tone, topics
 from newswire.plans.inputs import Inputs
@@ -293,13 +295,22 @@ def run_raw_retention(spark: SparkSession, root: str) -> DataFrame:
     return retention.raw_retention(tables, as_of)
 
 
+def _merge_in_two(spark: SparkSession, batches: DataFrame, root: str, table: str) -> DataFrame:
+    """Merge the feed batches of odd and of even hours one after the other into a store of this run."""
+    store = f"{job_store(spark, root, 'merged')}/{table}-{uuid.uuid4().hex}"
+    odd = F.coalesce(F.floor(F.col("batch_ts") / 10_000) % 2 == 1, F.lit(False))
+    merge.merge_into(spark, batches.where(odd), store, table)
+    return merge.merge_into(spark, batches.where(~odd), store, table)
+
+
 def run_mention_batch_merge(spark: SparkSession, root: str) -> DataFrame:
-    return merge.merge_into(spark, _mentions(spark, root), job_store(spark, root, "merged_mentions"),
-                            "mentions")
+    """Stored mentions after feed batches landed out of order."""
+    return _merge_in_two(spark, _mentions(spark, root), root, "mentions")
 
 
 def run_gkg_batch_merge(spark: SparkSession, root: str) -> DataFrame:
-    return merge.merge_into(spark, _gkg(spark, root), job_store(spark, root, "merged_gkg"), "gkg")
+    """Stored annotations after feed batches landed out of order."""
+    return _merge_in_two(spark, _gkg(spark, root), root, "gkg")
 
 
 def run_result_write(spark: SparkSession, root: str) -> DataFrame:

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from newswire.sources.schemas import BATCH_TS, GKG_FIELDS, MENTION_FIELDS, SCHEMAS
+from newswire.sources.schemas import BATCH_TS, MENTION_FIELDS, SCHEMAS
 
 MENTION_KEY = [name for name, _ in MENTION_FIELDS]
-GKG_COLUMNS = [name for name, _ in GKG_FIELDS] + [BATCH_TS]
 PART = "key_day"
 
 
@@ -35,12 +34,9 @@ def dedupe_mentions(df: DataFrame) -> DataFrame:
 def latest_gkg(df: DataFrame) -> DataFrame:
     """One row per ``gkgrecordid``: the copy with the largest ``batch_ts``.
 
-    Rows sharing id and batch are the same row; the remaining columns only
-    break such ties deterministically.
+    Rows sharing id and batch are copies of one row, so any of them will do.
     """
-    order = [F.col(BATCH_TS).desc()] + [F.col(c).asc_nulls_first() for c in GKG_COLUMNS
-                                        if c not in ("gkgrecordid", BATCH_TS)]
-    w = Window.partitionBy("gkgrecordid").orderBy(*order)
+    w = Window.partitionBy("gkgrecordid").orderBy(F.desc(BATCH_TS))
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -74,6 +70,7 @@ def merge_into(spark: SparkSession, incoming: DataFrame, root: str, table: str)
             hit = hit | F.col(PART).isNull()
         combined = stored.where(hit).select(*columns, PART).unionByName(rows)
     merged = dedupe_mentions(combined) if table == "mentions" else latest_gkg(combined)
-    (merged.select(*columns, PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of one day go to one task, or to several where they are many, so that a day gets few files.
+    (merged.select(*columns, PART).hint("rebalance", F.col(PART)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(PART).parquet(root))
     return read_merged(spark, root, table).select(*columns)
