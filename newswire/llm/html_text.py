@@ -28,11 +28,13 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 # Elements whose end tag may be left out, and what ends them besides their parent's end.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
-# Parts of a page that are never its article: by element, and by a word in class, id or role.
+# Parts of a page that are never its article: by element, and by a whole name in class, id or role.
 ASIDE = RAW | {"nav", "aside", "footer", "form", "button", "select", "head", "menu", "dialog"}
-ASIDE_WORD = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|"
-                        r"nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sidebar|social|sponsored|"
-                        r"subscribe|widget)(?:$|[\s_-])", re.I)
+ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+               "consent", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
+               "popup", "promo", "related", "replies", "share", "sidebar", "social", "sponsored", "subscribe", "widget"}
+# Elements that hold or head the article whatever their names say.
+NEVER_ASIDE = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 ARTICLE = {"article", "main"}
 
 
@@ -77,7 +79,8 @@ def events(page: str) -> Iterator[tuple[str, str, bool]]:
         words = " ".join(CLASS.findall(token[3]))
         inside = ARTICLE & set(stack)
         stack.append(name)
-        aside = name in ASIDE or (name == "header" and not inside) or bool(ASIDE_WORD.search(words))
+        named = name not in NEVER_ASIDE and not ASIDE_NAMES.isdisjoint(words.lower().split())
+        aside = name in ASIDE or (name == "header" and not inside) or named
         yield "open", f"{name}.{words.split()[0]}" if words.split() else name, aside
     for _ in stack:
         yield "close", "", False

@@ -118,6 +118,19 @@ def test_article_without_page_furniture(spark):
     assert [got[k]["text"] for k in (1, 2, 3)] == ["Head One & two three", "", ""]
 
 
+def site_texts(spark, pages):
+    rows = [(k, f"http://site.example/{k}", page) for k, page in enumerate(pages)]
+    got = by_id(html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+                .select("page_id", "text"))
+    return [got[k]["text"] for k in range(len(pages))]
+
+
+def test_names_with_a_listed_word_do_not_hide_the_article(spark):
+    pages = ["<body class='single has-sidebar'><p>One text</p><div class='Sidebar'>links</div></body>",
+             "<body class=sidebar><article class='post tag-social-media'><h2 id=related>Head</h2><p>Two</p></article></body>"]
+    assert [site_texts(spark, [page]) for page in pages] == [["One text"], ["Head Two"]]
+
+
 def test_patterns_find_identifiers_of_unknown_format(spark):
     # All identifiers are made up for the test.
     rows = [(k, f"please mail to u{k}@mail.example.org now") for k in range(30)] + [(50, "please mail to box-7781/x now"), (51, None)]
