@@ -1,16 +1,19 @@
-"""Main text of web pages by wrappers inferred for each site.
+"""Main text of web pages by what the pages of each site have in common.
 
-A page's tags form a tree of groups.  Pages of one host are aligned group by group: what only some have
-becomes optional, what recurs among siblings becomes repeated, and text becomes a slot with its
-amount.  The wrapper that results tells where the site keeps its articles.
+A page is read as blocks of text, each at its place in the tree of elements.  A block that stands word for word at one
+place on nearly all pages of a host belongs to the site's template; what differs from page to page is its
+content.  The host also tells whether its articles stand in elements marked as such, and whether elements with
+doubtful names are page furniture.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
+from hashlib import blake2b
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,21 +38,28 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "popup", "promo", "related", "replies", "share", "sidebar", "social", "sponsored", "subscribe", "widget"}
 # Elements that hold or head the article whatever their names say.
 NEVER_ASIDE = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
+# Names that only begin with such a word, as related-posts or sidebar-right; the site's pages decide about them.
+DOUBTFUL = re.compile(rf"(?:{'|'.join(sorted(ASIDE_NAMES))})[_-]")
+CONTAINERS = {"div", "section", "ul", "ol", "dl", "table"}
 ARTICLE = {"article", "main"}
+TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
+# A template's text stands on this share of a host's pages, and on so many at least.
+TEMPLATE_SHARE = 0.8
+TEMPLATE_PAGES = 3
 
 
-def events(page: str) -> Iterator[tuple[str, str, bool]]:
-    """``("open", key, aside)``, ``("close", "", False)`` and ``("text", text, False)`` in page order, always balanced.
+def events(page: str) -> Iterator[tuple[str, str, bool, str]]:
+    """``(kind, value, aside, doubtful)`` in page order, with omitted end tags supplied.
 
-    A key is the element with its first class; omitted end tags are supplied.
-    ``("break", "", False)`` separates blocks.
+    ``open`` has the element, whether it is an aside, and its doubtful name if it has one; every ``open`` has its
+    ``close``.  ``text`` has the text, and ``break`` separates blocks.
     """
     stack: list[str] = []
     at = 0
     while at < len(page):
         token = TOKEN.search(page, at)
         if (token.start() if token else len(page)) > at:
-            yield "text", html.unescape(page[at:token.start() if token else len(page)]), False
+            yield "text", html.unescape(page[at:token.start() if token else len(page)]), False, ""
         if not token:
             break
         at = token.end()
@@ -57,12 +67,12 @@ def events(page: str) -> Iterator[tuple[str, str, bool]]:
         if not name:
             continue
         if name not in INLINE:
-            yield "break", "", False
+            yield "break", "", False, ""
         if token[1]:
             if name in stack:
                 while stack.pop() != name:
-                    yield "close", "", False
-                yield "close", "", False
+                    yield "close", "", False, ""
+                yield "close", "", False, ""
             continue
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
@@ -73,144 +83,129 @@ def events(page: str) -> Iterator[tuple[str, str, bool]]:
         ends = {"p"} if name not in INLINE and "p" in stack else {k for k, by in CLOSED_BY.items() if name in by}
         while ends & set(stack[-4:]) and not {"table", "ul", "ol", "dl"} & set(stack[-1:]):
             closed = stack.pop()
-            yield "close", "", False
+            yield "close", "", False, ""
             if closed in ends:
                 break
-        words = " ".join(CLASS.findall(token[3]))
-        inside = ARTICLE & set(stack)
         stack.append(name)
-        named = name not in NEVER_ASIDE and not ASIDE_NAMES.isdisjoint(words.lower().split())
-        aside = name in ASIDE or (name == "header" and not inside) or named
-        yield "open", f"{name}.{words.split()[0]}" if words.split() else name, aside
+        names = " ".join(CLASS.findall(token[3])).lower().split() if token[3] and name not in NEVER_ASIDE else []
+        doubtful = next(filter(DOUBTFUL.match, names), "") if name in CONTAINERS else ""
+        yield "open", name, name in ASIDE or not ASIDE_NAMES.isdisjoint(names), doubtful
     for _ in stack:
-        yield "close", "", False
+        yield "close", "", False, ""
 
 
-def new_group(aside: bool = False) -> dict:
-    """A group of a wrapper: pages holding it, whether it repeats, characters of text in it, and its groups in order."""
-    return {"pages": 1, "repeated": False, "aside": aside, "chars": 0, "groups": {}}
+def blocks(page: str) -> Iterator[tuple[str, int, bool, frozenset[str]]]:
+    """``text, place, in_article, doubtful`` of every block outside asides.
 
-
-def page_wrapper(page: str) -> dict:
-    """The wrapper of a single page: siblings with one key are one repeated group."""
-    top = new_group()
-    path = [top]
-    for kind, value, aside in events(page):
+    ``place`` stands for the elements around the block, ``doubtful`` has their doubtful names.
+    """
+    path: list[tuple[int, bool, frozenset[str]]] = [(0, False, frozenset())]
+    at = path[0]
+    parts: list[str] = []
+    skip = 0
+    for kind, value, aside, doubtful in events(page):
         if kind == "open":
-            groups = path[-1]["groups"]
-            if value in groups:
-                groups[value]["repeated"] = True
-            path.append(groups.setdefault(value, new_group(aside)))
+            place, inside, names = path[-1]
+            if value not in INLINE:
+                place = crc32(value.encode("utf-8", "surrogatepass"), place)
+            path.append((place, inside or value in ARTICLE, names | {doubtful} if doubtful else names))
+            skip += bool(skip or aside)
         elif kind == "close":
             path.pop()
+            skip -= bool(skip)
         elif kind == "text":
-            path[-1]["chars"] += len(value.strip())
-    return top
+            if not skip:
+                at = path[-1]
+                parts.append(value)
+        elif parts:
+            if text := " ".join("".join(parts).split()):
+                yield text, *at
+            parts = []
+    if text := " ".join("".join(parts).split()):
+        yield text, *at
 
 
-def align(a: dict, b: dict) -> dict:
-    """The wrapper of the pages behind ``a`` and ``b``; groups that only one side has are held by fewer pages, hence optional."""
-    groups = dict(a["groups"])
-    for key, group in b["groups"].items():
-        groups[key] = align(groups[key], group) if key in groups else group
-    return {"pages": a["pages"] + b["pages"], "repeated": a["repeated"] or b["repeated"],
-            "aside": a["aside"] and b["aside"], "chars": a["chars"] + b["chars"], "groups": groups}
+def digest(text: str, place: int = 0) -> int:
+    """64 bits that are the same in every process."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8, salt=place.to_bytes(4, "little")).digest(),
+                          "little", signed=True)
 
 
-def total_chars(group: dict) -> int:
-    return 0 if group["aside"] else group["chars"] + sum(map(total_chars, group["groups"].values()))
+def survey(page: str) -> dict:
+    """What a page tells about its site.
 
-
-def article_path(wrapper: dict) -> list[str]:
-    """Keys from the top to the group that holds the articles.
-
-    The first group marked as an article on most pages, otherwise the deepest one that still has
-    four fifths of the text outside menus, adverts and the like.
+    ``content`` is equal for copies of a page, edited ones included: it stands for the title and the longest block.
+    ``chars`` counts text outside elements with doubtful names, ``article_chars`` text in elements marked as an
+    article, and ``doubtful`` has the share of the page's text under each doubtful name.
     """
-    path: list[str] = []
-    group = wrapper
-    while True:
-        inner = {k: g for k, g in group["groups"].items() if not g["aside"]}
-        marked = [k for k, g in inner.items() if k.split(".")[0] in ARTICLE and 2 * g["pages"] > group["pages"]]
-        if marked:
-            return path + [max(marked, key=lambda k: total_chars(inner[k]))]
-        best = max(inner, key=lambda k: total_chars(inner[k]), default=None)
-        if best is None or inner[best]["repeated"] or total_chars(inner[best]) < 0.8 * total_chars(group):
-            return path
-        path.append(best)
-        group = inner[best]
-
-
-def main_text(page: str | None, path: list[str] | None) -> str:
-    """The text under ``path`` without asides; a page that lacks the path is read by its own wrapper."""
-    if not page:
-        return ""
-    parts: list[str] = []
-    matched = depth = skip = 0
-    found = False
-    path = path or []
-    for kind, value, aside in events(page):
-        if kind == "open":
-            if depth == matched and matched < len(path) and value == path[matched]:
-                matched += 1
-            depth += 1
-            skip += bool(skip or aside)
-            found |= matched == len(path)
-        elif kind == "close":
-            depth -= 1
-            matched = min(matched, depth)
-            skip -= bool(skip)
-        elif matched == len(path) and not skip:
-            parts.append(" " if kind == "break" else value)
-    if path and not found:
-        own = article_path(page_wrapper(page))
-        return main_text(page, own) if own != path else ""
-    return " ".join("".join(parts).split())
-
-
-def site_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, path`` (JSON list of keys) learned from all ``pages`` (``host, html``).
-
-    Tasks align their own pages first, then the wrappers of a host are aligned in two steps, so
-    a host with many pages is never in one place.
+    found = list(blocks(page))
+    title = TITLE.search(page)
+    longest = max((text for text, *_ in found), key=len, default="")
+    under = Counter()
+    for text, _, _, names in found:
+        for name in names:
+            under[name] += len(text)
+    whole = sum(len(text) for text, *_ in found)
+    return {"content": digest(f"{title[1] if title else ''}\n{longest}"),
+            "blocks": list({digest(text, place) for text, place, *_ in found}),
+            "chars": sum(len(text) for text, _, _, names in found if not names),
+            "article_chars": sum(len(text) for text, _, inside, _ in found if inside),
+            "doubtful": [{"name": name, "share": n / whole} for name, n in under.items()]}
+
+
+def main_text(page: str | None, template: Collection[int] = (), asides: Collection[str] = (), marked: bool = False) -> str:
+    """The text of ``page`` without the site's ``template`` and without elements named as in ``asides``.
+
+    With ``marked``, only what stands in elements marked as an article, on pages that have text there.
     """
-    def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wrappers: dict[str, dict] = {}
-        for batch in batches:
-            for host, page in zip(batch["host"], batch["html"]):
-                new = page_wrapper(page)
-                wrappers[host] = align(wrappers[host], new) if host in wrappers else new
-        yield pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()]}, dtype=object)
+    found = [(text, place, inside) for text, place, inside, names in blocks(page or "") if names.isdisjoint(asides)]
+    if marked and any(inside for *_, inside in found):
+        found = [block for block in found if block[2]]
+    return " ".join(text for text, place, _ in found if not template or digest(text, place) not in template)
 
-    def joined(rows: pd.DataFrame) -> dict:
-        whole = None
-        for text in rows["wrapper"]:
-            whole = align(whole, json.loads(text)) if whole else json.loads(text)
-        return whole
 
-    def part(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(joined(rows))]}, dtype=object)
+def site_templates(pages: DataFrame) -> DataFrame:
+    """``host, template, asides, marked`` learned from all ``pages`` (``host, html``), as :func:`main_text` takes them.
 
-    def final(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "path": [json.dumps(article_path(joined(rows)))]}, dtype=object)
-
-    return (pages.where("html is not null").select("host", "html").mapInPandas(own, "host string, wrapper string")
-            .groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64))).applyInPandas(part, "host string, wrapper string")
-            .groupBy("host").applyInPandas(final, "host string, path string"))
+    Copies of a page count once, so an article that a host has under many addresses is not taken for its template.  A doubtful
+    name is an aside where it holds less than half the text of the pages that have it.
+    """
+    @F.pandas_udf("content long, blocks array<long>, chars long, article_chars long, doubtful array<struct<name:string,share:double>>")
+    def surveyed(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([survey(text) for text in texts],
+                            columns=["content", "blocks", "chars", "article_chars", "doubtful"])
+
+    seen = stored(pages.where("html is not null").select("host", surveyed("html").alias("s")).select("host", "s.*"), "surveyed-pages")
+    hosts = seen.groupBy("host").agg(
+        F.countDistinct("content").alias("n_pages"),
+        ((F.avg((F.col("article_chars") > 0).cast("int")) > 0.5)
+         & (2 * F.sum("article_chars") >= F.sum("chars"))).alias("marked"))
+    recurring = (seen.select("host", "content", F.explode("blocks").alias("block"))
+                 .groupBy("host", "block").agg(F.countDistinct("content").alias("n")).where(F.col("n") >= TEMPLATE_PAGES))
+    templates = (recurring.join(hosts.select("host", "n_pages"), "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages"))
+                 .groupBy("host").agg(F.collect_list("block").alias("template")))
+    asides = (seen.select("host", F.explode("doubtful").alias("d")).groupBy("host", "d.name")
+              .agg(F.avg("d.share").alias("share")).where("share < 0.5")
+              .groupBy("host").agg(F.collect_list("name").alias("asides")))
+    return (hosts.join(templates, "host", "left").join(asides, "host", "left")
+            .select("host", F.coalesce("template", F.expr("cast(array() as array<long>)")).alias("template"),
+                    F.coalesce("asides", F.expr("cast(array() as array<string>)")).alias("asides"), "marked"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (``url, html``) plus ``text``, the article of every page; null or empty pages have empty text.
 
-    Pages whose address is null or has no host share one wrapper.
+    Pages whose address is null or has no host count as one site.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     hosted = pages.drop("text").withColumn("_host", host)
-    paths = stored(site_wrappers(hosted.select(F.col("_host").alias("host"), "html")), "wrappers")
+    sites = stored(site_templates(hosted.select(F.col("_host").alias("host"), "html")), "site-templates")
 
     @F.pandas_udf("string")
-    def read(texts: pd.Series, path: pd.Series) -> pd.Series:
-        return pd.Series([main_text(t, json.loads(p) if p else None) for t, p in zip(texts, path)], dtype=object)
+    def read(texts: pd.Series, template: pd.Series, asides: pd.Series, marked: pd.Series) -> pd.Series:
+        return pd.Series([main_text(text, set(t) if text else (), set(a) if text else (), bool(m))
+                          for text, t, a, m in zip(texts, template, asides, marked)], dtype=object)
 
-    return (hosted.join(paths, F.col("_host") == F.col("host"), "left")
-            .withColumn("text", read("html", "path")).drop("_host", "host", "path"))
+    return (hosted.join(sites, F.col("_host") == F.col("host"), "left")
+            .withColumn("text", read("html", "template", "asides", "marked"))
+            .drop("_host", "host", "template", "asides", "marked"))

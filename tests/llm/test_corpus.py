@@ -131,6 +131,13 @@ def test_names_with_a_listed_word_do_not_hide_the_article(spark):
     assert [site_texts(spark, [page]) for page in pages] == [["One text"], ["Head Two"]]
 
 
+def test_sibling_blocks_that_vary_stay(spark):
+    pages = [f"<body><div><h1>Head {k}</h1><p>Lede {k}</p></div><div><p>{f'body {k} ' * 30}</p></div></body>" for k in range(4)]
+    pages.append("<body><div><h1>Head 4</h1><p>" + "All of it. " * 40 + "</p></div><div><p>end</p></div></body>")
+    for page, text in zip(pages, site_texts(spark, pages)):
+        assert text == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
 def test_patterns_find_identifiers_of_unknown_format(spark):
     # All identifiers are made up for the test.
     rows = [(k, f"please mail to u{k}@mail.example.org now") for k in range(30)] + [(50, "please mail to box-7781/x now"), (51, None)]
