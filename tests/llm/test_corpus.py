@@ -138,6 +138,14 @@ def test_sibling_blocks_that_vary_stay(spark):
         assert text == " ".join(re.sub("<[^>]*>", " ", page).split())
 
 
+def test_text_on_every_page_of_a_site_goes(spark):
+    pages = [f"<body><div><p>Home</p><p>About us</p></div><div><p>Story {k} at length</p><p>Home</p></div>"
+             f"<div class=related-posts>More {k}</div></body>" for k in range(5)]
+    assert site_texts(spark, pages) == [f"Story {k} at length" for k in range(5)]
+    copies = [f"<title>One</title><p>The same article under many addresses.</p><p>{k} views</p>" for k in range(5)]
+    assert site_texts(spark, copies)[0] == "The same article under many addresses. 0 views"
+
+
 def test_patterns_find_identifiers_of_unknown_format(spark):
     # All identifiers are made up for the test.
     rows = [(k, f"please mail to u{k}@mail.example.org now") for k in range(30)] + [(50, "please mail to box-7781/x now"), (51, None)]
