@@ -249,6 +249,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id."""
+    """``docs`` with one document of each group, the one with the smallest id, in a single row; rows without an id stay."""
     extra = near_duplicates(docs, percent, width).where("doc_id <> component_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(extra, F.col("doc_id") == F.col("_id"), "left_anti")
+    kept = docs.join(extra, F.col("doc_id") == F.col("_id"), "left_anti")
+    # Only rows whose id repeats are shuffled with their text.
+    repeated = stored(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("n"))
+                      .where("n > 1").select("_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    again = F.col("doc_id") == F.col("_id")
+    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))

@@ -79,6 +79,12 @@ def test_similar_texts_share_a_component(docs):
     assert (got[3]["n_shingles"], got[3]["component_id"], got[4]["component_id"]) == (0, 3, 4)
 
 
+def test_one_row_is_left_of_a_repeated_document(spark):
+    rows = [(1, PROSE), (1, PROSE), (2, PROSE), (3, "other text"), (None, "x"), (None, "x")]
+    kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r[0] or 0 for r in kept) == [0, 0, 1, 3]
+
+
 def test_encoding_is_exact_for_long_and_odd_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
         codec = bpe.encoding(f.read())
