@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from newswire.llm import bpe, line_dedup, mixing, ngram_join, quality_classifier
 from newswire.llm.queries import RANK_FILE, read
 from newswire.llm.store import stored
+from newswire.llm.text import strip
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -25,7 +26,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     """Documents without the lines that many of them share; those left without a word go."""
     kept = line_dedup.drop_shared_lines(docs)
     changed = F.col("n_dropped") > 0
-    return (kept.where(~changed | (F.trim("text") != ""))
+    return (kept.where(~changed | (strip(F.col("text")) != ""))
             .withColumn("n_chars", F.when(changed, F.char_length("text")).otherwise(F.col("n_chars"))
                         .cast(docs.schema["n_chars"].dataType))
             .select(*docs.columns))

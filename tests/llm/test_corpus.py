@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from newswire.llm import (
     bpe,
     embedding_dedup,
@@ -85,6 +86,13 @@ def test_one_row_is_left_of_a_repeated_document(spark):
     assert sorted(r[0] or 0 for r in kept) == [0, 0, 1, 3]
 
 
+def test_documents_left_with_blank_lines_go(spark):
+    rows = [(k, f"{SHARED}\n\t\n", "en", "s", 1) for k in range(8)] + [(9, "own words", "en", "s", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [r["text"] for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()]
+    assert "own words" in kept and all(text.strip() for text in kept)
+
+
 def test_encoding_is_exact_for_long_and_odd_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
         codec = bpe.encoding(f.read())
