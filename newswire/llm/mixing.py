@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newswire.llm.quality_rules import RULES, with_counts
 from newswire.llm.store import stored
-from newswire.llm.text import words
 
 # Ranges that a source's keys are cut into.  Only the range in which the budget ends is sorted.
 KEY_RANGES = 4096
+# What tells junk from prose without a label.  A short text may be as good as a long one.
+LOW_QUALITY = " or ".join(f"({fails})" for name, fails in RULES.items() if name != "few_words")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
@@ -57,18 +59,20 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: tupl
     """How often the mix takes each document.
 
     Returns ``doc_id, size, source, source_size, target, copies, taken``, a row per row of
-    ``docs``; sizes and ``taken`` are in words.  ``quality`` (``doc_id, quality``) gives
-    documents labelled 0 the sampling weight ``low_quality_weight``; all others weigh 1.  Null text has size 0
+    ``docs``; sizes and ``taken`` are in words.  Documents of low quality have the
+    sampling weight ``low_quality_weight``, all others 1.  ``quality`` (``doc_id, quality`` 0 or 1) says which are low; those
+    it does not cover are judged by the quality rules, whatever their length.  Null text has size 0
     and null sources form one source.  A source's last sampled document is the one that
     brings it nearest to its target.
     """
-    sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
+    sized = (with_counts(docs.select("doc_id", "source", "text"))
+             .select("doc_id", "source", F.col("n_words").alias("size"), F.expr(LOW_QUALITY).alias("low")))
     if quality is not None:
-        low = quality.where("quality = 0").select(F.col("doc_id").alias("_low")).distinct()
-        sized = sized.join(low, F.col("doc_id") == F.col("_low"), "left")
-        weight = F.when(F.col("_low").isNotNull(), low_quality_weight).otherwise(1.0)
-    else:
-        weight = F.lit(1.0)
+        labelled = (quality.where("quality in (0, 1)").groupBy(F.col("doc_id").alias("_id"))
+                    .agg((F.min("quality") == 0).alias("_low")))
+        sized = (sized.join(labelled, F.col("doc_id") == F.col("_id"), "left")
+                 .withColumn("low", F.coalesce("_low", "low")))
+    weight = F.when(F.col("low"), low_quality_weight).otherwise(1.0)
     key = sampling_key(F.col("doc_id"), weight, seed)
     keyed = stored(
         sized.select("doc_id", "source", "size", key.alias("key"))

@@ -62,6 +62,15 @@ def test_mix_meets_targets_and_agrees_on_rerun(spark):
         assert abs(own["taken"].sum() - own["target"].iloc[0]) <= 9
 
 
+def test_unlabelled_junk_is_drawn_less(spark):
+    rows = [(k, PROSE if k % 2 else "# $ % & " * 10 + PROSE[:80], "s") for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    taken = mixing.mix_sources(docs, labels, share=0.5).toPandas()
+    junk, prose = (taken.loc[taken["doc_id"] % 2 == odd, "copies"].mean() for odd in (0, 1))
+    assert junk < 0.5 * prose
+
+
 def test_counts_of_rules(docs):
     got = by_id(quality_rules.quality_report(docs))
     for doc_id, text, *_ in documents():
