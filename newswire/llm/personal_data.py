@@ -102,19 +102,27 @@ def mentions(docs: DataFrame) -> DataFrame:
         m["pattern"].isNotNull().alias("has_pattern"), F.xxhash64(m["value"]).alias("value"))).alias("found"))
 
 
-def trusted_patterns(graph: DataFrame, turns: int, min_values: int, min_trust: float) -> DataFrame:
+def trusted_patterns(graph: DataFrame, turns: int, min_values: int, min_trust: float, min_known: float) -> DataFrame:
     """``pattern, pattern_kind, trust`` for the patterns that introduce personal data.
 
-    ``graph`` has one row per pattern, value and seed kind.  Seeds have trust 1.  A pattern's trust is that of its distinct
-    values on average, counting one untrusted value more; a value's is that of its best pattern.
+    ``graph`` has one row per pattern, value and seed kind.  Seeds have trust 1, and a value that is no seed that of its best
+    pattern.  Values without trust speak against a pattern only if they are known to be harmless: they also follow a pattern that has
+    ``min_values`` values and no seed among them.  The others are unknown and leave the pattern's trust as it is, but the
+    trusted values must make up ``min_known`` of all.  The trust is the average over trusted and harmless values, counting
+    one harmless value more.
     """
+    plain = (graph.groupBy("pattern").agg(F.count("*").alias("n"), F.max("kind").alias("kind"))
+             .where((F.col("n") >= min_values) & F.col("kind").isNull()).select("pattern"))
+    harmless = graph.join(plain, "pattern", "left_semi").select("value").distinct().withColumn("harmless", F.lit(1))
+    graph = stored(graph.join(harmless, "value", "left"), "judged-values")
     values = graph.groupBy("value").agg(F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)).alias("trust"))
     for turn in range(turns):
         patterns = (graph.join(values, "value").groupBy("pattern")
-                    .agg((F.sum("trust") / (F.count("*") + 1)).alias("trust"), F.sum("trust").alias("support"),
-                         F.mode("kind", True).alias("pattern_kind"))
+                    .agg((F.sum("trust") / (F.count_if((F.col("trust") > 0) | F.col("harmless").isNotNull()) + 1)).alias("trust"),
+                         F.sum("trust").alias("support"), F.count("*").alias("n"), F.mode("kind", True).alias("pattern_kind"))
                     .where((F.col("support") >= min_values) & (F.col("trust") >= min_trust)
-                           & F.col("pattern_kind").isNotNull()).drop("support"))
+                           & (F.col("support") >= min_known * F.col("n")) & F.col("pattern_kind").isNotNull())
+                    .drop("support", "n"))
         patterns = stored(patterns, "patterns")
         if turn < turns - 1:
             best = (graph.join(patterns.withColumnRenamed("trust", "by"), "pattern", "left").groupBy("value")
@@ -124,16 +132,18 @@ def trusted_patterns(graph: DataFrame, turns: int, min_values: int, min_trust: f
     return patterns
 
 
-def find_personal_data(docs: DataFrame, turns: int = 3, min_values: int = 20, min_trust: float = 0.9) -> DataFrame:
+def find_personal_data(docs: DataFrame, turns: int = 3, min_values: int = 20, min_trust: float = 0.9,
+                       min_known: float = 0.5) -> DataFrame:
     """``doc_id, seeds, spans`` for every row of ``docs``: arrays of ``kind, start, end`` (index in :data:`KINDS`, code points).
 
     ``spans`` holds the seeds and what trusted patterns added, both sorted by kind and start.  Null and empty
-    text have neither.  Patterns need ``min_values`` distinct trusted values and a trust of ``min_trust``.
+    text have neither.  Patterns need ``min_values`` distinct trusted values, a trust of ``min_trust``, and trusted
+    values as ``min_known`` of all that they introduce.
     """
     found = stored(mentions(docs).withColumn("row", F.monotonically_increasing_id()), "mentions")
     each = found.select("row", F.explode("found").alias("m")).select("row", "m.*")
     graph = stored(each.where("has_pattern").groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "pattern-values")
-    patterns = trusted_patterns(graph, turns, min_values, min_trust)
+    patterns = trusted_patterns(graph, turns, min_values, min_trust, min_known)
     added = (each.where("kind is null and has_pattern").join(patterns, "pattern")
              .groupBy("row").agg(F.collect_list(F.struct(F.col("pattern_kind").alias("kind"), "start", "end")).alias("added")))
     seeds = F.transform(F.filter("found", lambda m: m["kind"].isNotNull()),

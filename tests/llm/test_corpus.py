@@ -177,6 +177,16 @@ def test_patterns_find_identifiers_of_unknown_format(spark):
     assert got[51]["spans"] == [] and len(got[3]["seeds"]) == 1
 
 
+def test_patterns_with_many_unknown_values(spark):
+    # All numbers are made up for the test.
+    calls = [f"to order call us +49 30 5550{k:03}" if k % 4 else f"to order call us 49305550{k:03}" for k in range(80)]
+    clean = [f"see part number 7{k:06} here" for k in range(80)] + [f"the build was 1.2.{k}.4 today" if k < 20 else f"the build was r{k:06} today" for k in range(80)]
+    rows = list(enumerate(calls + clean))
+    got = by_id(personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(len(got[k]["spans"]) == 1 for k in range(80))
+    assert all(got[k]["spans"] == got[k]["seeds"] for k in range(80, 240))
+
+
 def test_classifier_rejects_noise(spark):
     rows = [(k, PROSE if k % 2 else "SPAM!! " * 60, "en", "s") for k in range(40)] + [(40, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
