@@ -80,7 +80,7 @@ COUNTS = {"n_words": lambda text: F.size(words(text)).cast("long"), "word_chars"
 RULES = {
     "few_words": "n_words < 50",
     "symbols": "n_symbols > 0.3 * n_words",
-    "word_length": "n_words > 0 and word_chars / n_words not between 2 and 20",
+    "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
     "repeated_lines": "n_dup_lines > 0.5 * (n_lines - n_dup_lines) + 5",
     "repeated_words": "100 * n_repeat_words > 50 * n_words",
 }
