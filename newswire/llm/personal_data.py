@@ -20,13 +20,13 @@ KINDS = ["email", "ip", "card", "phone"]
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A match begins where its first run of digits does, so that long runs are tried once.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-DIGIT = re.compile(r"[0-9]")
-# A value that may be an identifier: it has a digit and at least six characters.
-VALUE = re.compile(r"[A-Za-z0-9@+][A-Za-z0-9@._+/-]{4,}[A-Za-z0-9]")
-CONTEXT_CHARS = 80
+# A value that may be an identifier: it has a digit and, without punctuation at its ends, six characters.
+VALUE = re.compile(r"(?<![A-Za-z0-9@._+/-])[A-Za-z@._+/-]*[0-9][A-Za-z0-9@._+/-]*")
+MIN_CHARS = 6
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -53,7 +53,7 @@ def luhn(digits: str) -> bool:
 def known_formats(text: str) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` of the seeds, by kind and start; offsets count code points."""
     spans = [(0, a, b) for a, b in emails(text)]
-    spans += [(1, m.start(), m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(1, m.start(), m.end()) for m in IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = re.sub(r"[^0-9]", "", m[0]) if len(m[0]) < 40 else ""
         if 16 <= len(digits) <= 19 and luhn(digits):
@@ -62,40 +62,43 @@ def known_formats(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def context(text: str, start: int) -> str | None:
-    """The two words before ``start`` in lower case, digits left out; null if there are fewer."""
-    words = re.sub(r"[0-9]+", "", text[max(0, start - CONTEXT_CHARS):start].lower()).split()[-2:]
-    return " ".join(words) if len(words) == 2 else None
+def context(text: str, free: int, start: int) -> str | None:
+    """The two words between ``free`` and ``start`` next to ``start``, in lower case, digits left out; null if there are fewer."""
+    near = max(free, start - 80)
+    words = re.sub(r"[0-9]+", "", text[near:start].lower()).split()
+    if near > free and len(words) < 3:  # the first word may be cut
+        words = re.sub(r"[0-9]+", "", text[free:start].lower()).split()
+    return " ".join(words[-2:]) if len(words) >= 2 else None
 
 
 def other_values(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
     """Values with a digit that no span touches."""
     taken = sorted((a, b) for _, a, b in spans)
-    k = at = 0
-    while digit := DIGIT.search(text, at):
-        start = digit.start()
-        while start > at and text[start - 1].isascii() and (text[start - 1].isalnum() or text[start - 1] in "@._+/-"):
-            start -= 1
-        found = VALUE.search(text, start, digit.start() + 200)
-        at = max(digit.end(), found.end() if found and found.start() <= digit.start() else 0)
+    k = 0
+    for m in VALUE.finditer(text):
+        start = m.end() - len(m[0].lstrip("._/-"))
+        end = start + len(text[start:m.end()].rstrip("@._+/-"))
         while k < len(taken) and taken[k][1] <= start:
             k += 1
-        if found and found.start() <= digit.start() < found.end() and (k == len(taken) or taken[k][0] >= found.end()):
-            yield found.span()
+        if end - start >= MIN_CHARS and (k == len(taken) or taken[k][0] >= end):
+            yield start, end
+
+
+def with_contexts(text: str) -> Iterator[tuple[int | None, int, int, str | None]]:
+    """``(kind, start, end, pattern)`` of seeds and other values.  A pattern reaches back to the identifier before it at most."""
+    spans = known_formats(text)
+    free = 0
+    for a, b, kind in sorted([(a, b, k) for k, a, b in spans] + [(a, b, len(KINDS)) for a, b in other_values(text, spans)]):
+        yield (kind if kind < len(KINDS) else None), a, b, context(text, min(free, a), a)
+        free = max(free, b)
 
 
 def mentions(docs: DataFrame) -> DataFrame:
     """Per document, ``found``: every seed (``kind`` 0 to 3) and every other value (null ``kind``) with its place, pattern and value hash."""
     @F.pandas_udf("array<struct<kind:int,start:int,end:int,pattern:string,value:string>>")
     def find(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            text = text or ""
-            spans = known_formats(text)
-            every = [*spans, *((None, a, b) for a, b in other_values(text, spans))]
-            out.append([{"kind": k, "start": a, "end": b, "pattern": context(text, a), "value": text[a:b].lower()}
-                        for k, a, b in every])
-        return pd.Series(out, dtype=object)
+        return pd.Series([[{"kind": k, "start": a, "end": b, "pattern": pattern, "value": text[a:b].lower()}
+                           for k, a, b, pattern in with_contexts(text)] for text in texts.fillna("")], dtype=object)
 
     return docs.select("doc_id", find("text").alias("found")).select("doc_id", F.transform("found", lambda m: F.struct(
         m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.xxhash64(m["pattern"]).alias("pattern"),
