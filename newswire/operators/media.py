@@ -165,7 +165,7 @@ def breaking_news_details(mentions: DataFrame, ev: DataFrame, threshold: int = 1
                          "goldsteinscale")
 
 
-def _diversity_pairs(mentions: DataFrame, ev: DataFrame) -> DataFrame:
+def diversity_pairs(mentions: DataFrame, ev: DataFrame) -> DataFrame:
     """(event, outlet, mention count, country, stored copies) for mentioned events.
 
     Mentions are counted per (event, outlet) and events per (event, country)
@@ -185,7 +185,7 @@ def source_diversity(mentions: DataFrame, ev: DataFrame) -> DataFrame:
 
     A mention counts once per stored copy of its event.  Distinct counts are exact.
     """
-    pairs = _diversity_pairs(mentions, ev)
+    pairs = diversity_pairs(mentions, ev)
     return (pairs.groupBy("country")
                  .agg(F.countDistinct(SOURCE).alias("outlets"),
                       F.sum(F.col("_m") * F.col("_copies")).alias("mentions"),
@@ -199,7 +199,7 @@ def source_diversity_approx(mentions: DataFrame, ev: DataFrame, rsd: float = 0.0
     Fixed-size sketches per country replace the exact distinct sets, for feeds
     where those no longer fit.
     """
-    pairs = _diversity_pairs(mentions, ev)
+    pairs = diversity_pairs(mentions, ev)
     return (pairs.groupBy("country")
                  .agg(F.approx_count_distinct(SOURCE, rsd).alias("outlets"),
                       F.sum(F.col("_m") * F.col("_copies")).alias("mentions"),

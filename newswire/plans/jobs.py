@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newswire.operators import actors, explore, geography, media, tone, topics
+from newswire.operators import actors, explore, forecast, geography, media, network, outlets, tone, topics
+from newswire.plans.history import update_history
 from newswire.plans.inputs import Inputs
 from newswire.plans.publish import publish_all
 from newswire.session import store_root
@@ -126,6 +127,10 @@ def run_daily_country_tone(spark: SparkSession, root: str) -> DataFrame:
     return tone.daily_country_tone(_ev(spark, root))
 
 
+def run_region_tone_trend(spark: SparkSession, root: str) -> DataFrame:
+    return tone.region_tone_trend(_ev(spark, root), _regions(spark, root))
+
+
 def run_tone_moving_average(spark: SparkSession, root: str) -> DataFrame:
     return tone.tone_moving_average(_ev(spark, root))
 
@@ -228,6 +233,29 @@ def run_top_organizations_approx(spark: SparkSession, root: str) -> DataFrame:
     return topics.top_organizations_approx(_gkg(spark, root))
 
 
+# Outlets and names compared
+def run_outlet_lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    return outlets.outlet_lead_lag(_mentions(spark, root))
+
+
+def run_outlet_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return outlets.outlet_concentration(_mentions(spark, root), _ev(spark, root))
+
+
+def run_key_players(spark: SparkSession, root: str) -> DataFrame:
+    return network.key_players(_gkg(spark, root))
+
+
+# Forecasts
+def run_conflict_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.conflict_forecast(_ev(spark, root))
+
+
+def run_conflict_forecast_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Mean squared error of the forecasts over the last week, to see whether tone helps."""
+    return forecast.forecast_errors(forecast.conflict_forecast(_ev(spark, root)))
+
+
 # Exploration
 def run_profile_tables(spark: SparkSession, root: str) -> DataFrame:
     names = ("news_events", "mentions", "gkg", "country_regions", "feed_manifest", "feed_archives")
@@ -268,6 +296,11 @@ def run_archive_manifest_check(spark: SparkSession, root: str) -> DataFrame:
     return checks.archive_manifest_check(read_table(spark, root, "feed_archives"), routed)
 
 
+def run_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    tables = {name: read_table(spark, root, name) for name in ("news_events", "mentions", "gkg")}
+    return checks.feed_gaps(tables, read_table(spark, root, "feed_archives"))
+
+
 def run_region_lookup_check(spark: SparkSession, root: str) -> DataFrame:
     return checks.region_lookup_check(_regions(spark, root))
 
@@ -313,6 +346,12 @@ def run_gkg_batch_merge(spark: SparkSession, root: str) -> DataFrame:
     return _merge_in_two(spark, _gkg(spark, root), root, "gkg")
 
 
+def run_news_history(spark: SparkSession, root: str) -> DataFrame:
+    """Add the stored tables and landed archives to the lasting history; return its daily country record."""
+    tables = {name: read_table(spark, root, name) for name in ("news_events", "mentions", "gkg")}
+    return update_history(spark, tables, read_table(spark, root, "feed_archives"), job_store(spark, root, "history"))
+
+
 def run_result_write(spark: SparkSession, root: str) -> DataFrame:
     """Store the conflict heatmap as a Parquet result and return what was read back."""
     df = geography.conflict_heatmap(_ev(spark, root))

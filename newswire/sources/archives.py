@@ -14,7 +14,9 @@ import io
 import sys
 import time
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from typing import IO
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -89,6 +91,22 @@ def expected_fields(table: Column) -> Column:
 CHUNK_BYTES = 8 << 20
 
 
+def _readable_member(content: bytes) -> Callable[[], IO[bytes]] | None:
+    """How to open the archive's file, or null if there is none or it cannot be read to its end.
+
+    The file is read once to check its data and checksum, so that a damaged archive gives no line at all.
+    """
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        member = next(m for m in archive.infolist() if not m.is_dir())
+        with archive.open(member) as fh:
+            while fh.read(CHUNK_BYTES):
+                pass
+    except (StopIteration, zipfile.BadZipFile, zlib.error, EOFError, OSError, NotImplementedError, RuntimeError):
+        return None
+    return lambda: archive.open(member)
+
+
 def _unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def emit(name, first, lines):
         return pa.RecordBatch.from_arrays(
@@ -102,17 +120,13 @@ def _unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contents = batch.column("content")
         for i in range(batch.num_rows):
             name = names[i].as_py()
-            try:
-                zf = zipfile.ZipFile(io.BytesIO(contents[i].as_py()))
-                members = [m for m in zf.infolist() if not m.is_dir()]
-            except zipfile.BadZipFile:
-                members = []
-            if not members:
+            member = _readable_member(contents[i].as_py())
+            if member is None:
                 yield emit(name, 0, [""])
                 continue
             number = 1
             rest = b""
-            with zf.open(members[0]) as fh:
+            with member() as fh:
                 while True:
                     block = fh.read(CHUNK_BYTES)
                     data = rest + block
@@ -141,10 +155,17 @@ def _unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         break
 
 
+def each_archive_once(archives: DataFrame) -> DataFrame:
+    """One row per ``archive_name``: of deliveries that differ the largest, since a broken transfer is shorter."""
+    return (archives.groupBy("archive_name")
+            .agg(F.max(F.struct(F.octet_length("content").alias("size"), "content")).alias("_a"))
+            .select("archive_name", "_a.content"))
+
+
 def archive_lines(archives: DataFrame) -> DataFrame:
     """``archive_name, line_number, line`` for every line of every archive.
 
-    An archive that cannot be opened, or holds no file, gives one empty line with number 0.
+    An archive that cannot be read to its end, or holds no file, gives one empty line with number 0.
 
     Input columns: ``archive_name`` and ``content`` (the zip bytes).  An archive
     cannot be split, so archives are dealt out over all tasks: a few landed files can hold thousands of them.
@@ -171,11 +192,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                      F.col("field_count") == expected_fields(F.col("target_table")), F.lit(False))))
 
 
-def bind_fields(classified: DataFrame, table: str) -> DataFrame:
+def bind_fields(classified: DataFrame, table: str, with_lines: bool = False) -> DataFrame:
     """Accepted lines of ``table`` as typed rows in the table's column order.
 
     An empty field is null; a value that does not convert to a numeric type is
-    null; strings (``NA``, stray quotes) are kept as they are.
+    null; strings (``NA``, stray quotes) are kept as they are.  ``batch_ts``, ``archive_name`` and, if asked for,
+    ``line_number`` follow.
     """
     cols = []
     for i, (name, dtype) in enumerate(FEED_FIELDS[table]):
@@ -183,7 +205,7 @@ def bind_fields(classified: DataFrame, table: str) -> DataFrame:
         cols.append((raw if isinstance(dtype, T.StringType) else raw.try_cast(dtype)).alias(name))
     return (classified.where(F.col("accepted") & (F.col("target_table") == table))
                       .withColumn("_fields", _fields())
-                      .select(*cols, F.col(BATCH_TS), "archive_name"))
+                      .select(*cols, F.col(BATCH_TS), "archive_name", *(["line_number"] if with_lines else [])))
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
@@ -208,8 +230,9 @@ def archive_ingest(spark: SparkSession, archives: DataFrame, out_root: str) -> D
     lines, accepted, rejected``) is added to ``<out_root>/feed_load_report`` last and returned.  The latest
     report of an archive says which stored rows and rejects count, so those of an earlier load never show.
 
-    An archive that cannot be opened, or holds no file, has no lines and one reject with line number 0.
+    An archive that cannot be read to its end, or holds no file, has no lines and one reject with line number 0.
     """
+    archives = each_archive_once(archives)
     out_root = out_root.rstrip("/")
     load_id = F.lit(time.time_ns()).alias("load_id")
     lines = classify_lines(archive_lines(archives)).persist(StorageLevel.MEMORY_AND_DISK)
