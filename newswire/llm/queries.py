@@ -18,9 +18,14 @@ from newswire.llm import (
     personal_data,
     quality_classifier,
     quality_rules,
+    sharding,
+    token_alignment,
 )
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# The two sides of the alignment.
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -87,3 +92,18 @@ def run_personal_data(spark: SparkSession, root: str) -> DataFrame:
               for k, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_text("seeds"), 256).alias("base_sha256"),
                         personal_data.spans_text("spans").alias("spans"))
+
+
+def run_sharding(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
+    """Shard and place of every document, and its shard once there is one more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, root, "documents").select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+                                                 F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sharding.assign_shards(docs, [1.0] * shards, added=(1.0,)).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def run_token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how usual its links are in the corpus."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(read(spark, root, "documents"), f"{folder}/{BYTE_RANKS}", f"{folder}/{PIECE_MODEL}")
