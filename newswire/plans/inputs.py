@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newswire.sources.tables import read_table
+from newswire.sources.tables import read_regions, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -17,9 +17,10 @@ class Inputs:
     country_regions: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str) -> Inputs:
-        return cls(*(read_table(spark, root, n)
-                     for n in ("news_events", "mentions", "gkg", "country_regions")))
+    def read(cls, spark: SparkSession, root: str, regions: str | None = None) -> Inputs:
+        """The tables under ``root``; ``regions`` names another file for the lookup, Parquet or CSV with a header."""
+        return cls(*(read_table(spark, root, n) for n in ("news_events", "mentions", "gkg")),
+                   read_regions(spark, regions or table_path(root, "country_regions")))
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {"news_events": self.news_events, "mentions": self.mentions, "gkg": self.gkg,

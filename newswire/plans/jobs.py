@@ -18,12 +18,14 @@ from newswire.operators import actors, explore, forecast, geography, media, netw
 from newswire.plans.history import update_history
 from newswire.plans.inputs import Inputs
 from newswire.plans.publish import publish_all
+from newswire.plans.release import release_results
 from newswire.session import store_root
 from newswire.sources import archives as feed
 from newswire.sources import checks, merge, retention
 from newswire.sources.manifest import route_manifest
 from newswire.sources.sinks import store_result
-from newswire.sources.tables import read_table
+from newswire.sources.tables import read_regions, read_table, table_path
+from newswire.sources.upkeep import keep_store
 
 
 def job_store(spark: SparkSession, root: str, name: str) -> str:
@@ -44,8 +46,8 @@ def _gkg(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "gkg")
 
 
-def _regions(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "country_regions")
+def _regions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    return read_regions(spark, path or table_path(root, "country_regions"))
 
 
 # Geography
@@ -127,8 +129,9 @@ def run_daily_country_tone(spark: SparkSession, root: str) -> DataFrame:
     return tone.daily_country_tone(_ev(spark, root))
 
 
-def run_region_tone_trend(spark: SparkSession, root: str) -> DataFrame:
-    return tone.region_tone_trend(_ev(spark, root), _regions(spark, root))
+def run_region_tone_trend(spark: SparkSession, root: str, regions: str | None = None) -> DataFrame:
+    """``regions`` names another file for the country lookup, Parquet or CSV with a header."""
+    return tone.region_tone_trend(_ev(spark, root), _regions(spark, root, regions))
 
 
 def run_tone_moving_average(spark: SparkSession, root: str) -> DataFrame:
@@ -352,6 +355,12 @@ def run_news_history(spark: SparkSession, root: str) -> DataFrame:
     return update_history(spark, tables, read_table(spark, root, "feed_archives"), job_store(spark, root, "history"))
 
 
+def run_feed_store_upkeep(spark: SparkSession, root: str) -> DataFrame:
+    """Take the landed archives into the raw store, drop batches older than a week; report what is stored per day."""
+    given = {name: read_table(spark, root, name) for name in ("news_events", "mentions", "gkg")}
+    return keep_store(spark, job_store(spark, root, "raw"), read_table(spark, root, "feed_archives"), given=given)
+
+
 def run_result_write(spark: SparkSession, root: str) -> DataFrame:
     """Store the conflict heatmap as a Parquet result and return what was read back."""
     df = geography.conflict_heatmap(_ev(spark, root))
@@ -360,3 +369,8 @@ def run_result_write(spark: SparkSession, root: str) -> DataFrame:
 
 def run_publish_all_results(spark: SparkSession, root: str) -> DataFrame:
     return publish_all(spark, Inputs.read(spark, root), job_store(spark, root, "published"))
+
+
+def run_results_release(spark: SparkSession, root: str, regions: str | None = None) -> DataFrame:
+    """Release the twenty outputs without and with the last day; ``regions`` names another file for the country lookup."""
+    return release_results(spark, Inputs.read(spark, root, regions), job_store(spark, root, "released"))

@@ -13,6 +13,7 @@ removed by the storage's own lifecycle rules; :func:`replaced_slices` lists them
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Mapping
 
@@ -49,11 +50,20 @@ def _heads(log: DataFrame, table: str, draft: int | None = None) -> DataFrame:
             .groupBy("slice").agg(F.max("version").alias("version"), F.max_by("filled", "version").alias("filled")))
 
 
-def read_version(spark: SparkSession, root: str, table: str, schema: T.StructType, draft: int | None = None) -> DataFrame:
-    """The current rows of ``table`` with their ``slice``; an unknown table has none."""
+def read_version(spark: SparkSession, root: str, table: str, schema: T.StructType, draft: int | None = None,
+                 upto: int | None = None, with_files: bool = False) -> DataFrame:
+    """The current rows of ``table`` with their ``slice``; an unknown table has none.
+
+    ``upto`` asks for the rows as they were in that version; ``with_files`` adds each row's ``file_path``.
+    """
     files = _read(spark, f"{root}/{table}", T.StructType([*schema.fields, *PLACE]))
-    heads = _heads(_read(spark, f"{root}/{LOG}", LOG_SCHEMA), table, draft).where("filled")
-    return files.join(heads, ["version", "slice"], "left_semi").select(*schema.names, "slice")
+    path = []
+    if with_files:
+        path = ["file_path"]
+        files = files.withColumn("file_path", F.input_file_name())
+    log = _read(spark, f"{root}/{LOG}", LOG_SCHEMA)
+    heads = _heads(log if upto is None else log.where(F.col("version") <= upto), table, draft).where("filled")
+    return files.join(heads, ["version", "slice"], "left_semi").select(*schema.names, "slice", *path)
 
 
 def replaced_slices(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +84,9 @@ class Draft:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         newest = _read(spark, f"{self.root}/{LOG}", LOG_SCHEMA).agg(F.max("version")).first()[0]
+        self.first = newest is None
         self.version = max(time.time_ns(), (newest or 0) + 1)
+        self._lock = threading.Lock()
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """The rows of ``table`` as they will be after the commit."""
@@ -98,8 +110,9 @@ class Draft:
         self._log(self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields[1:])))
 
     def _log(self, rows: DataFrame) -> None:
-        (rows.withColumn("version", F.lit(self.version)).select(*LOG_SCHEMA.names).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/{LOG}"))
+        with self._lock:  # writers of one folder must take turns
+            (rows.withColumn("version", F.lit(self.version)).select(*LOG_SCHEMA.names).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/{LOG}"))
 
 
 def name_tables(spark: SparkSession, root: str, schemas: Mapping[str, tuple[str, T.StructType]]) -> None:
