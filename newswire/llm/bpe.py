@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +74,32 @@ def decode(ids: Column, rank_file: str) -> Column:
     return run(ids)
 
 
+# Rows that a task hands on at once; texts, ids and bytes of more would pile up on both sides.
+ROWS_AT_ONCE = 256
+
+
+def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id, token_ids, decoded`` for every row of ``docs``: packed ids, and the bytes decoded from them again.
+
+    Both ways are gone in one pass, so a task holds one rank table and a few rows.  Null text has neither ids nor bytes; rows that
+    repeat are coded each.
+    """
+    ranks = _read(rank_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = encoding(ranks)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                ids = [encode_text(codec, text.as_py()) for text in part.column("text")]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array([decode_ids(codec, i) for i in ids], pa.binary())],
+                    names=["doc_id", "token_ids", "decoded"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, token_ids binary, decoded binary")
+
+
 def tokenize(docs: DataFrame, rank_file: str) -> DataFrame:
     """``docs`` plus ``token_ids`` (packed, see :func:`encode_text`) and ``n_tokens``."""
     return (docs.drop("token_ids", "n_tokens").withColumn("token_ids", encode(F.col("text"), rank_file))

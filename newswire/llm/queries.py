@@ -64,9 +64,9 @@ def run_language_id(spark: SparkSession, root: str) -> DataFrame:
 def run_byte_bpe(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
     ranks = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}"
-    coded = bpe.tokenize(read(spark, root, "documents").select("doc_id", "text"), ranks)
-    return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                        F.sha2(bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+    coded = bpe.round_trip(read(spark, root, "documents"), ranks)
+    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def run_ngram_join(spark: SparkSession, root: str) -> DataFrame:
