@@ -156,12 +156,13 @@ def survey(page: str) -> dict:
 def main_text(page: str | None, template: Collection[int] = (), asides: Collection[str] = (), marked: bool = False) -> str:
     """The text of ``page`` without the site's ``template`` and without elements named as in ``asides``.
 
-    With ``marked``, only what stands in elements marked as an article, on pages that have text there.
+    With ``marked``, only what stands in elements marked as an article, on pages that have text there.  Text in such elements
+    is never taken for the template: articles of one kind may share their headings.
     """
     found = [(text, place, inside) for text, place, inside, names in blocks(page or "") if names.isdisjoint(asides)]
     if marked and any(inside for *_, inside in found):
         found = [block for block in found if block[2]]
-    return " ".join(text for text, place, _ in found if not template or digest(text, place) not in template)
+    return " ".join(text for text, place, inside in found if inside or not template or digest(text, place) not in template)
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
@@ -200,12 +201,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     hosted = pages.drop("text").withColumn("_host", host)
     sites = stored(site_templates(hosted.select(F.col("_host").alias("host"), "html")), "site-templates")
+    sites = sites.select(*(F.col(c).alias(f"_site_{c}") for c in sites.columns))
 
     @F.pandas_udf("string")
     def read(texts: pd.Series, template: pd.Series, asides: pd.Series, marked: pd.Series) -> pd.Series:
         return pd.Series([main_text(text, set(t) if text else (), set(a) if text else (), bool(m))
                           for text, t, a, m in zip(texts, template, asides, marked)], dtype=object)
 
-    return (hosted.join(sites, F.col("_host") == F.col("host"), "left")
-            .withColumn("text", read("html", "template", "asides", "marked"))
-            .drop("_host", "host", "template", "asides", "marked"))
+    return (hosted.join(sites, F.col("_host") == F.col("_site_host"), "left")
+            .withColumn("text", read("html", "_site_template", "_site_asides", "_site_marked"))
+            .drop("_host", *sites.columns))

@@ -30,3 +30,14 @@ def test_context_is_made_of_whole_words():
     assert [p for *_, p in personal_data.with_contexts(f"{word} id 12345678")] == [f"{word} id"]
     value = "k" * 300 + "1"
     assert [(a, b) for _, a, b, _ in personal_data.with_contexts(f"ab cd {value}")] == [(6, 307)]
+
+
+def test_headings_that_recur_in_articles_stay(spark):
+    from newswire.llm import html_text
+
+    page = "<body><div>Site menu</div><article><h2>Ingredients</h2><p>{0} eggs and flour {0}</p><h2>Method</h2><p>Stir {0} times</p></article></body>"
+    pages = spark.createDataFrame([(f"http://cook.example/{k}", page.format(k), "x", "y") for k in range(5)],
+                                  "url string, html string, host string, template string")
+    got = {r["url"]: r for r in html_text.extract_main_text(pages).collect()}
+    assert got["http://cook.example/3"]["text"] == "Ingredients 3 eggs and flour 3 Method Stir 3 times"
+    assert got["http://cook.example/3"]["host"] == "x" and html_text.extract_main_text(pages.limit(0)).count() == 0
