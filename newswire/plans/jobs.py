@@ -262,7 +262,8 @@ def run_conflict_forecast_errors(spark: SparkSession, root: str) -> DataFrame:
 # Exploration
 def run_profile_tables(spark: SparkSession, root: str) -> DataFrame:
     names = ("news_events", "mentions", "gkg", "country_regions", "feed_manifest", "feed_archives")
-    return explore.profile_tables(spark, {n: read_table(spark, root, n) for n in names})
+    # As stored, not as declared: new and retyped columns show up here.
+    return explore.profile_tables(spark, {n: spark.read.parquet(table_path(root, n)) for n in names})
 
 
 def run_severe_events(spark: SparkSession, root: str) -> DataFrame:
