@@ -1,8 +1,10 @@
 """Near-duplicate texts by the Jaccard similarity of their word shingles, exact and without all pairs.
 
-Texts are similar only if they share one of the first quarter of their shingles in any common
-order.  The order puts shingles found in many texts last, so texts meet over rare ones.  Where they meet, a size band
-and a hashed bitmap bound the overlap from above before the sorted arrays are intersected.
+Texts are similar only if they share some of the first quarter of their shingles in any common
+order.  The order puts shingles found in many texts last, so texts meet over rare ones.  Groups of copies are settled
+first, each text by one comparison.  Texts that still meet others are gathered in tiles of similar size, where hashed
+bitmaps bound the overlap from above before sorted arrays are intersected.  A tile returns which of its texts belong
+together, never its pairs.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newswire.llm.components import connected_components
@@ -20,11 +22,15 @@ from newswire.llm.store import stored
 
 PERCENT = 75
 WIDTH = 5
-BITMAP_WORDS = 4
+BITMAP_BITS = 1024
 # Size of the list of common shingles that every task gets (8 bytes each); it steers the order, not the result.
 COMMON = 200_000
 COUNTED_AT_ONCE = 4_000_000
 TEXTS_AT_ONCE = 2_000
+# Texts that meet over one shingle, and shingles of the texts of a size band, that one side of a tile takes.
+TILE_TEXTS = 4_096
+TILE_SHINGLES = 2_000_000
+ROWS_AT_ONCE = 50_000
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -53,28 +59,32 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def bitmap(shingles: np.ndarray, n_bits: int) -> np.ndarray:
+def bitmap(shingles: np.ndarray, n_bits: int = BITMAP_BITS) -> np.ndarray:
     """A bitmap of ``n_bits``, a power of two, with one bit set per shingle."""
     bits = np.zeros(n_bits, dtype=bool)
     bits[shingles & np.uint64(n_bits - 1)] = True
-    return np.packbits(bits)
+    return np.packbits(bits).view(np.uint64)
 
 
-def fine_bits(size: int) -> int:
-    """Bits of the second bitmap: two to four per shingle, equal within a size band."""
-    return max(64, 2 << max(size - 1, 0).bit_length())
+def can_be_similar(a_size: np.ndarray, a: np.ndarray, b_size: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sizes and bitmaps (one row each) leave room for the similarity.
 
+    A bit set for ``a`` alone stands for at least one shingle that ``b`` lacks, so the overlap is at
+    most ``a_size`` less such bits, and the same from ``b``'s side.
+    """
+    most = np.minimum(a_size - np.bitwise_count(a & ~b).sum(axis=-1, dtype=np.int64),
+                      b_size - np.bitwise_count(b & ~a).sum(axis=-1, dtype=np.int64))
+    return 100 * most >= percent * (a_size + b_size - most)
 
-def most_shared(a_size: int, a: bytes, b_size: int, b: bytes) -> int:
-    """The largest overlap that two bitmaps allow; the longer one is folded onto the shorter."""
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    width = min(len(x), len(y))
-    x, y = (np.bitwise_or.reduce(z.reshape(-1, width), axis=0) for z in (x, y))
-    return min(a_size - int(np.bitwise_count(x & ~y).sum()), b_size - int(np.bitwise_count(y & ~x).sum()))
+
+def are_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted shingle arrays have the similarity."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
 
 def shingle_keys(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``doc_id, size, digest, bits, fine, shingles``: two bitmaps and the shingles over which a text can meet a similar one.
+    """``doc_id, size, digest, bits, shingles``: a bitmap and the shingles over which a text can meet a similar one.
 
     Texts without words have size 0 and no shingle.
     """
@@ -82,108 +92,205 @@ def shingle_keys(docs: DataFrame, common: np.ndarray, width: int, percent: int)
         for batch in batches:
             for k in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.iloc[k:k + TEXTS_AT_ONCE]
-                ids, sizes, digests, bits, fine, keys = [], [], [], [], [], []
+                rows = []
                 for doc_id, s in zip(part["doc_id"], shingle_sets(part["text"].tolist(), width)):
                     at = np.minimum(np.searchsorted(common, s), max(len(common) - 1, 0))
                     late = common[at] == s if len(common) else np.zeros(len(s), dtype=bool)
                     n = len(s) - -(-percent * len(s) // 100) + 1
-                    key = np.concatenate([s[~late], s[late]])[:n].view(np.int64)
-                    ids.append(doc_id)
-                    sizes.append(len(s))
-                    digests.append(int(np.bitwise_xor.reduce(s * s + (s >> np.uint64(7)), initial=0).view(np.int64)) if len(s) else 0)
-                    bits.append(bitmap(s, 64 * BITMAP_WORDS).view(np.int64))
-                    fine.append(bitmap(s, fine_bits(len(s))).tobytes())
-                    keys.append(key)
-                yield pd.DataFrame({"doc_id": ids, "size": sizes, "digest": digests, "bits": bits, "fine": fine,
-                                    "shingles": keys})
+                    digest = int(np.bitwise_xor.reduce(s * s + (s >> np.uint64(7)), initial=0).view(np.int64)) if len(s) else 0
+                    rows.append((doc_id, len(s), digest, bitmap(s).tobytes(),
+                                 np.concatenate([s[~late], s[late]])[:n].view(np.int64)))
+                yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "bits", "shingles"])
 
     return (docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-            .mapInPandas(run, "doc_id long, size long, digest long, bits array<long>, fine binary, shingles array<long>"))
+            .mapInPandas(run, "doc_id long, size long, digest long, bits binary, shingles array<long>"))
 
 
-def can_be_similar(percent: int, *limits: str) -> Column:
-    """Whether sizes and bitmaps of texts ``a`` and ``b`` leave room for the similarity.
+def equal_sets(keyed: DataFrame) -> DataFrame:
+    """``a, b`` for each text ``b`` whose set equals that of a smaller id, ``a`` being the smallest.
 
-    A bit set for ``a`` alone stands for at least one shingle that ``b`` lacks, so the overlap is at
-    most ``a_size`` less such bits, and the same from ``b``'s side.  ``limits`` are further columns that bound it.
+    Copies are dealt over parts, so that no task gets a whole group of them.
     """
-    alone = " + ".join("bit_count({0}_bits[%d] & ~{1}_bits[%d])" % (k, k) for k in range(BITMAP_WORDS))
-    sides = [f"a_size - ({alone.format('a', 'b')})", f"b_size - ({alone.format('b', 'a')})"]
-    most = f"least({', '.join([*limits, *sides])})"
-    return F.expr(f"100 * {most} >= {percent} * (a_size + b_size - {most})")
+    rows = keyed.where("size > 0").select("doc_id", "size", "digest", F.pmod(F.xxhash64("doc_id"), F.lit(64)).alias("part"))
+    smallest = (rows.groupBy("size", "digest").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z"),
+                                                   F.collect_set("part").alias("parts"))
+                .where("a <> z").select("size", "digest", "a", F.explode("parts").alias("part")))
+    return (rows.join(smallest, ["size", "digest", "part"]).where("doc_id <> a")
+            .select("a", F.col("doc_id").alias("b")).distinct())
 
 
-def enough_met(percent: int) -> Column:
-    """Whether texts ``a`` and ``b`` meet others over enough shingles (``a_met``, ``b_met``) to be similar.
+def shared_by_similar(a: Column, b: Column, percent: int) -> Column:
+    """Similar texts of sizes ``a`` and ``b`` meet over more shingles than this.
 
-    Of the shingles that the text whose keys end first can meet over, a similar text lacks no more than the similarity allows.
+    Of the shingles over which a text can meet others, a similar one lacks no more than the similarity allows.
     """
-    return F.expr(f"(least(a_met, b_met) - 1 + ceil({percent} * greatest(a_size, b_size) / 100)) * {100 + percent}"
-                  f" >= {percent} * (a_size + b_size)")
+    return F.lit(percent / (100 + percent)) * (a + b) - F.lit(percent / 100) * F.greatest(a, b) - 1e-6
 
 
-def similar_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The rows ``a, b`` of ``pairs`` whose texts are similar: bounds first, then the exact intersection."""
-    def side(name: str) -> DataFrame:
-        return texts.select(*[F.col(c).alias(name if c == "doc_id" else f"{name}_{c}")
-                              for c in ("doc_id", "size", "bits", "fine")])
+def still_apart(keys: DataFrame, groups: DataFrame | None, percent: int) -> DataFrame:
+    """The rows of ``keys`` (``shingle, doc_id, size``) where texts of several groups meet that may be similar.
+
+    Adds ``group``, ``met`` (shingles over which the text meets other groups), ``n`` (texts that hold the shingle) and
+    ``first``, a text of the first group there.  Without ``groups`` each text is one of its own.
+    """
+    rows = keys.select("shingle", "doc_id", "size")
+    if groups is None:
+        rows = rows.withColumn("group", F.col("doc_id"))
+    else:
+        rows = (rows.join(groups, F.col("doc_id") == F.col("node"), "left")
+                .select(*rows.columns, F.coalesce("component", "doc_id").alias("group")))
+    mixed = (rows.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("other"), F.count("*").alias("n"),
+                                         F.min("size").alias("least"), F.max("size").alias("most"),
+                                         F.min_by("doc_id", F.struct("group", "doc_id")).alias("first"))
+             .where("main <> other").drop("other"))
+    size, part = F.col("size"), percent / 100
+    # The bound is lowest for the partners whose sizes differ most.
+    reach = F.least(*[shared_by_similar(size, other, percent) for other in (
+        F.greatest("least", size * part), F.least("most", size / part))])
+    return stored(rows.join(mixed, "shingle").withColumn("met", F.count("*").over(Window.partitionBy("doc_id")))
+                  .where(F.col("met") > reach).drop("least", "most"), "apart")
 
-    @F.pandas_udf("boolean")
-    def room(a_size: pd.Series, a: pd.Series, b_size: pd.Series, b: pd.Series) -> pd.Series:
-        most = [most_shared(*row) for row in zip(a_size, a, b_size, b)]
-        return pd.Series([100 * n >= percent * (x + y - n) for n, x, y in zip(most, a_size, b_size)], dtype=bool)
 
-    unsure = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(can_be_similar(percent))
-                    .where(room("a_size", "a_fine", "b_size", "b_fine")).select("a", "b"), "pairs")
-    needed = stored(unsure.select(F.col("a").alias("_id")).union(unsure.select("b")).distinct(), "pair-ids")
+def linked_to_first(docs: DataFrame, apart: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between each text and the one text of another group that it meets most often as the first."""
+    pairs = stored(apart.where("group <> main").groupBy("doc_id", "first").agg(F.count("*").alias("n"))
+                   .groupBy(F.col("doc_id").alias("b")).agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("a")), "pairs")
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(shingle_sets(a.tolist(), width), shingle_sets(b.tolist(), width)):
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
+        sets = zip(shingle_sets(a.tolist(), width), shingle_sets(b.tolist(), width))
+        return pd.Series([are_similar(x, y, percent) for x, y in sets], dtype=bool)
 
+    needed = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct()
     found = stored(docs.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("_id"), "left_semi")
                    .dropDuplicates(["doc_id"]), "pair-texts")
-    return (unsure.join(found.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
-            .join(found.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
-            .where(similar("x", "y")).select("a", "b"))
+    return stored(pairs.join(found.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
+                  .join(found.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
+                  .where(similar("x", "y")).select("a", "b"), "links")
 
 
-def still_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """``shingle, doc_id, group, main, main_doc`` where texts of several groups meet; ``main`` is one of the groups, ``main_doc`` a text of it."""
-    grouped = (shared.join(groups, F.col("doc_id") == F.col("node"), "left")
-               .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group")))
-    mixed = (grouped.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("other"),
-                                            F.min_by("doc_id", F.struct("group", "doc_id")).alias("main_doc"))
-             .where("main <> other").drop("other"))
-    return stored(grouped.join(mixed, "shingle"), "apart")
+def join_roots(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``root``, which maps each row to the first of its group, after joining the groups of rows ``i`` and ``j``."""
+    for a, b in zip(root[i].tolist(), root[j].tolist()):
+        while root[a] != a:
+            a = root[a]
+        while root[b] != b:
+            b = root[b]
+        root[max(a, b)] = min(a, b)
+    while (root[root] != root).any():
+        root = root[root]
+    return root
 
 
-def held_elsewhere(texts: DataFrame, width: int) -> DataFrame:
-    """``doc_id, elsewhere`` for the ``outer`` rows of ``texts`` (``doc_id, group, outer, text``).
+def possible_links(apart: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` that connect all texts of different groups which meet over a shingle and whose bitmaps leave room.
 
-    ``elsewhere`` counts a text's shingles that texts of other groups hold, which bounds its overlap with any of them.
+    A shingle held by very many texts is spread over several tiles.  Within one, texts are sorted by size
+    and each is compared with the following ones until they are too long for it.
     """
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        size, met, group, ids = (rows[c].to_numpy() for c in ("size", "met", "group", "doc_id"))
+        bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+        run = rows["run"].to_numpy()
+        end = np.searchsorted(run, run, side="right")
+        root, i, step = np.arange(len(rows)), np.arange(len(rows)), 0
+        while len(i):
+            step += 1
+            i = i[i + step < end[i]]
+            i = i[100 * size[i] >= percent * size[i + step]]
+            a, b = i, i + step
+            enough = np.minimum(met[a], met[b]) > percent / (100 + percent) * (size[a] + size[b]) - percent / 100 * size[b] - 1e-6
+            new = enough & (group[a] != group[b]) & (root[a] != root[b])
+            a, b = a[new], b[new]
+            room = can_be_similar(size[a], bits[a], size[b], bits[b], percent)
+            if room.any():
+                root = join_roots(root, a[room], b[room])
+        moved = root != np.arange(len(rows))
+        return pd.DataFrame({"a": ids[root[moved]], "b": ids[moved]}).drop_duplicates()
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
         for batch in batches:
-            for k in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[k:k + TEXTS_AT_ONCE]
-                sets = list(shingle_sets(part["text"].tolist(), width))
-                sizes = [len(s) for s in sets]
-                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), sizes),
-                                    "group": np.repeat(part["group"].to_numpy(), sizes),
-                                    "shingle": np.concatenate(sets).view(np.int64)})
-
-    def shingles(rows: DataFrame) -> DataFrame:
-        return rows.select("doc_id", "group", "text").mapInPandas(spread, "doc_id long, group long, shingle long")
-
-    mixed = (shingles(texts).groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-             .where("least <> most").select("shingle"))
-    return (shingles(texts.where("outer")).join(mixed, "shingle", "left_semi")
-            .groupBy("doc_id").agg(F.count("*").alias("elsewhere")))
+            held.append(batch)
+            if sum(map(len, held)) < ROWS_AT_ONCE:
+                continue
+            rows = number_runs(pd.concat(held, ignore_index=True))
+            last = rows["run"].searchsorted(rows["run"].iloc[-1])
+            held = [rows.iloc[last:].drop(columns="run")]
+            if last:
+                yield compare(rows.iloc[:last])
+        if held:
+            yield compare(number_runs(pd.concat(held, ignore_index=True)))
+
+    def number_runs(rows: pd.DataFrame) -> pd.DataFrame:
+        tile = rows[["shingle", "p", "q"]].to_numpy()
+        return rows.assign(run=np.cumsum((tile != np.roll(tile, 1, axis=0)).any(axis=1)))
+
+    blocks = F.ceil(F.col("n") / TILE_TEXTS)
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    tiles = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1),
+                        lambda other: F.struct(F.least(own, other).alias("p"), F.greatest(own, other).alias("q")))
+    return (apart.join(texts.select("doc_id", "bits"), "doc_id")
+            .select("shingle", "doc_id", "size", "met", "group", "bits", F.explode(tiles).alias("tile"))
+            .select("shingle", "tile.p", "tile.q", "size", "met", "group", "doc_id", "bits")
+            .repartition("shingle", "p", "q").sortWithinPartitions("shingle", "p", "q", "size")
+            .mapInPandas(walk, "a long, b long"))
+
+
+def linked_in_tiles(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """``a, b`` that connect all similar texts of different groups within each cluster.
+
+    ``members`` holds ``doc_id, size, group, cluster``.  A cluster's texts are cut into bands of size, and those into blocks of
+    bounded size; a tile takes two blocks of one band or of neighbouring ones.
+    """
+    band = F.floor(F.log("size") / F.log(F.lit(100 / percent)) + 1e-9) if percent < 100 else F.col("size")
+    members = members.withColumn("band", band.cast("long"))
+    order = Window.partitionBy("cluster").orderBy("band")
+
+    def beside(blocks: Column, other: Column, step: int) -> Column:
+        return F.when(other == F.col("band") + step, blocks).otherwise(0)
+
+    bands = (members.groupBy("cluster", "band").agg(F.ceil(F.sum("size") / TILE_SHINGLES).alias("blocks"))
+             .select("cluster", "band", "blocks",
+                     beside(F.lag("blocks").over(order), F.lag("band").over(order), -1).alias("before"),
+                     beside(F.lead("blocks").over(order), F.lead("band").over(order), 1).alias("after")))
+    own = F.struct("band", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block"))
+
+    def others(count: str, step: int) -> Column:
+        """The blocks of a band, as tiles with the text's own."""
+        every = F.filter(F.sequence(F.lit(0).cast("long"), F.col(count)), lambda k: k < F.col(count))
+        def tile(k: Column) -> Column:
+            other = F.struct((F.col("band") + step).alias("band"), k.alias("block"))
+            return F.struct(F.least("own", other).alias("p"), F.greatest("own", other).alias("q"))
+        return F.transform(every, tile)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["group"].nunique() < 2:
+            return pd.DataFrame({"a": [], "b": []})
+        ids, (_, group) = rows["doc_id"].to_numpy(), np.unique(rows["group"], return_inverse=True)
+        sets = list(shingle_sets(rows["text"].tolist(), width))
+        size = np.array([len(s) for s in sets])
+        # Eight bits or more per shingle of the largest text, within a bound for the whole tile.
+        n_bits = max(64, min(8 << int(size.max()).bit_length(), 1 << 29 - len(sets).bit_length()))
+        bits = np.stack([bitmap(s, n_bits) for s in sets])
+        a, b = [], []
+        for i in range(len(sets) - 1):
+            rest = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
+            rest = rest[100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])]
+            for part in np.array_split(rest, len(rest) * n_bits // (1 << 28) + 1):
+                for j in part[can_be_similar(size[i], bits[i], size[part], bits[part], percent)]:
+                    if group[i] != group[j] and are_similar(sets[i], sets[j], percent):
+                        group[group == group[j]] = group[i]
+                        a.append(ids[i])
+                        b.append(ids[j])
+        return pd.DataFrame({"a": a, "b": b})
+
+    tiled = (members.join(bands, ["cluster", "band"]).withColumn("own", own)
+             .select("doc_id", "group", "cluster",
+                     F.explode(F.concat(others("blocks", 0), others("before", -1), others("after", 1))).alias("tile")))
+    found = docs.select(F.col("doc_id").alias("_id"), "text").dropDuplicates(["_id"])
+    return (tiled.join(found, F.col("doc_id") == F.col("_id")).select("doc_id", "group", "cluster", "tile", "text")
+            .groupBy("cluster", "tile").applyInPandas(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
@@ -193,53 +300,26 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
     id is its smallest document.  Texts without words link with nothing.  Rows repeating an id are copies;
     rows without an id keep a null component.
 
-    Texts with equal sets are represented by one.  Each of these is first compared with one other, the
-    smallest id over a shingle that it meets most often, which joins groups of copies in as many pairs as there are
-    texts.  Texts that meet a larger group over a shingle but are not in it try one of its texts there.
-    Pairs left to compare are those that meet over a shingle but are still in different groups, unless one text has
-    too few shingles in common with all other groups together.
+    Texts with equal sets are represented by one.  Each of these is first compared with one other, twice,
+    which joins groups of copies in as many pairs as there are texts.  All that meet texts of other groups after that are
+    compared in tiles.
     """
     keyed = stored(shingle_keys(docs, common_shingles(docs, width), width, percent), "shingle-keys")
-    equal = keyed.where("size > 0").groupBy("size", "digest").agg(F.min("doc_id").alias("a"))
-    copies = stored(keyed.select("doc_id", "size", "digest").join(equal, ["size", "digest"])
-                    .where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct(), "copies")
-    different = keyed.join(copies, F.col("doc_id") == F.col("b"), "left_anti")
-    texts = stored(different.drop("shingles").dropDuplicates(["doc_id"]), "texts")
-    keys = different.select("doc_id", F.explode("shingles").alias("shingle"))
-    met = (keys.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-           .where("first <> last").drop("last"))
-    shared = stored(keys.join(met, "shingle"), "shared-shingles")
-    to_first = (shared.where("doc_id <> first").groupBy("doc_id", "first").agg(F.count("*").alias("n"))
-                .groupBy(F.col("doc_id").alias("b")).agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("a"))
-                .select("a", "b"))
-    links = stored(similar_pairs(docs, texts, to_first, width, percent).union(copies), "links")
-    groups = stored(connected_components(links), "groups")
-
-    apart = still_apart(shared, groups)
-    to_main = (apart.where("group <> main").select(F.least("main_doc", "doc_id").alias("a"),
-                                                   F.greatest("main_doc", "doc_id").alias("b")).distinct())
-    more = stored(similar_pairs(docs, texts, to_main, width, percent), "links")
-    links = links.union(more)
-    if not more.isEmpty():
+    links = stored(equal_sets(keyed), "copies")
+    texts = keyed.join(links, F.col("doc_id") == F.col("b"), "left_anti").dropDuplicates(["doc_id"])
+    keys = texts.select("doc_id", "size", F.explode("shingles").alias("shingle"))
+    # Most shingles occur in one text only; they go before anything else is known of them.
+    shared = (keys.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a <> z").select("shingle"))
+    apart = still_apart(stored(keys.join(shared, "shingle"), "shared-shingles"), None, percent)
+    for _ in range(2):
+        links = links.union(linked_to_first(docs, apart, width, percent))
         groups = stored(connected_components(links), "groups")
-        apart = still_apart(shared, groups)
-
-    met = apart.groupBy("doc_id").agg(F.count("*").alias("met"))
-    apart = stored(apart.join(texts.select("doc_id", "size", "bits").join(met, "doc_id"), "doc_id"), "apart")
-    a = apart.where("group <> main").select("shingle", *[F.col(c).alias(f"a_{c}") for c in ("doc_id", "group", "main", "size", "bits", "met")])
-    b = apart.select(F.col("shingle").alias("b_shingle"), *[F.col(c).alias(f"b_{c}") for c in ("doc_id", "group", "size", "bits", "met")])
-    meet = F.expr("shingle = b_shingle and a_group <> b_group") & enough_met(percent)
-    # Texts with a possible partner, found without making the pairs.
-    partnered = (a.join(b, meet & can_be_similar(percent), "left_semi").selectExpr("a_doc_id as doc_id", "a_group as group", "true as outer")
-                 .union(b.join(a, meet & can_be_similar(percent), "left_semi").selectExpr("b_doc_id", "b_group", "false"))
-                 .groupBy("doc_id", "group").agg(F.max("outer").alias("outer")))
-    apart_texts = stored(docs.select("doc_id", "text").join(partnered, "doc_id").dropDuplicates(["doc_id"]), "apart-texts")
-    able = stored(held_elsewhere(apart_texts, width).select(F.col("doc_id").alias("a_doc_id"), "elsewhere"), "able")
-    once = F.expr("b_group = a_main or a_doc_id < b_doc_id")
-    across = (a.join(able, "a_doc_id").where(f"100 * elsewhere >= {percent} * a_size")
-              .join(b, meet & once & can_be_similar(percent, "elsewhere"))
-              .select(F.least("a_doc_id", "b_doc_id").alias("a"), F.greatest("a_doc_id", "b_doc_id").alias("b")).distinct())
-    more = stored(similar_pairs(apart_texts, texts, across, width, percent), "links")
+        apart = still_apart(apart, groups, percent)
+    clusters = connected_components(stored(possible_links(apart, keyed.dropDuplicates(["doc_id"]), percent), "possible-links"))
+    members = stored(apart.select("doc_id", "size", "group").distinct().join(clusters, F.col("doc_id") == F.col("node"))
+                     .select("doc_id", "size", "group", F.col("component").alias("cluster")), "clusters")
+    more = stored(linked_in_tiles(docs.join(members.select(F.col("doc_id").alias("_id")), F.col("doc_id") == F.col("_id"), "left_semi"),
+                                  members, width, percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     return (keyed.select("doc_id", F.col("size").alias("n_shingles"))
