@@ -151,10 +151,23 @@ def still_apart(keys: DataFrame, groups: DataFrame | None, percent: int) -> Data
                   .where(F.col("met") > reach).drop("least", "most"), "apart")
 
 
-def linked_to_first(docs: DataFrame, apart: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between each text and the one text of another group that it meets most often as the first."""
-    pairs = stored(apart.where("group <> main").groupBy("doc_id", "first").agg(F.count("*").alias("n"))
-                   .groupBy(F.col("doc_id").alias("b")).agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("a")), "pairs")
+def linked_to_first(docs: DataFrame, texts: DataFrame, apart: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between each text and the one text of another group that it meets most often as the first.
+
+    Whole texts are read only where the bitmaps of ``texts`` leave room.
+    """
+    @F.pandas_udf("boolean")
+    def room(a_size: pd.Series, a: pd.Series, b_size: pd.Series, b: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(bits), np.uint64).reshape(len(bits), BITMAP_BITS // 64) for bits in (a, b))
+        return pd.Series(can_be_similar(a_size.to_numpy(), x, b_size.to_numpy(), y, percent))
+
+    def side(name: str) -> DataFrame:
+        return texts.select(F.col("doc_id").alias(name), F.col("size").alias(f"{name}_size"), F.col("bits").alias(f"{name}_bits"))
+
+    tried = (apart.where("group <> main").groupBy("doc_id", "first").agg(F.count("*").alias("n"))
+             .groupBy(F.col("doc_id").alias("b")).agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("a")))
+    pairs = stored(tried.join(side("a"), "a").join(side("b"), "b")
+                   .where(room("a_size", "a_bits", "b_size", "b_bits")).select("a", "b"), "pairs")
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -306,16 +319,17 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
     """
     keyed = stored(shingle_keys(docs, common_shingles(docs, width), width, percent), "shingle-keys")
     links = stored(equal_sets(keyed), "copies")
-    texts = keyed.join(links, F.col("doc_id") == F.col("b"), "left_anti").dropDuplicates(["doc_id"])
-    keys = texts.select("doc_id", "size", F.explode("shingles").alias("shingle"))
+    different = keyed.join(links, F.col("doc_id") == F.col("b"), "left_anti")
+    texts = stored(different.select("doc_id", "size", "bits").dropDuplicates(["doc_id"]), "texts")
+    keys = different.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     # Most shingles occur in one text only; they go before anything else is known of them.
     shared = (keys.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a <> z").select("shingle"))
     apart = still_apart(stored(keys.join(shared, "shingle"), "shared-shingles"), None, percent)
     for _ in range(2):
-        links = links.union(linked_to_first(docs, apart, width, percent))
+        links = links.union(linked_to_first(docs, texts, apart, width, percent))
         groups = stored(connected_components(links), "groups")
         apart = still_apart(apart, groups, percent)
-    clusters = connected_components(stored(possible_links(apart, keyed.dropDuplicates(["doc_id"]), percent), "possible-links"))
+    clusters = connected_components(stored(possible_links(apart, texts, percent), "possible-links"))
     members = stored(apart.select("doc_id", "size", "group").distinct().join(clusters, F.col("doc_id") == F.col("node"))
                      .select("doc_id", "size", "group", F.col("component").alias("cluster")), "clusters")
     more = stored(linked_in_tiles(docs.join(members.select(F.col("doc_id").alias("_id")), F.col("doc_id") == F.col("_id"), "left_semi"),
