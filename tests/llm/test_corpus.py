@@ -132,6 +132,24 @@ def test_vectors_link_by_cosine(spark):
     assert all(got[100 + k][1:] == (0, 100 + k, True) for k in range(len(odd)))
 
 
+def test_vectors_in_many_tiles_link_as_all_pairs_do(spark):
+    rng = np.random.default_rng(5)
+    near = rng.normal(size=(1, 6)) + 0.3 * rng.normal(size=(150, 6))
+    vectors = np.vstack([near, rng.normal(size=(150, 6)), near[:30]]).astype(np.float32)
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(None, vectors[0].tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = by_id(embedding_dedup.near_duplicate_vectors(table, tile=20))
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    component = np.arange(len(vectors))
+    for _ in vectors:
+        component = np.where(linked, component, len(vectors)).min(axis=1)
+    assert [tuple(got[k][1:]) for k in range(len(vectors))] == [
+        (int(n) - 1, int(c), k == c) for k, (n, c) in enumerate(zip(linked.sum(axis=1), component))]
+    assert tuple(got[None][1:]) == (0, None, True)
+    assert embedding_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
 def test_article_without_page_furniture(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>menu</a></nav><div class='ad'>buy</div><article><h1>Head</h1>"
             "<p>One &amp; <b>tw</b>o<p>three<script>x='</p>'</script><div class=comments>me too</div></article><footer>f</footer>")
