@@ -90,7 +90,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int
     Two vectors of equal length link at a cosine of at least ``threshold``; ``n_links`` counts a vector's links,
     ``component_id`` is the smallest id reachable over them, and the vector having it is kept.  Vectors that are
     null, empty, zero or hold null or non-finite components link with nothing, nor do rows without an id, which are kept and
-have no component.  Equal vectors, and rows that repeat an id, are compared once.
+have no component.  Equal vectors are compared once; rows that repeat an id count as links like any others.
     """
     size = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.abs(x.cast("double")))
     usable = F.coalesce((size > 0) & (size < F.lit(math.inf)) & ~F.isnan(size), F.lit(False))
