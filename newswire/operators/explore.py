@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newswire.functions.codes import QUAD_CLASS_LABELS
-from newswire.operators.blocks import broadcast_if_small
 
 COUNTRY = "actiongeo_countrycode"
 
@@ -75,7 +74,6 @@ def most_negative_events(ev: DataFrame, skip_null_tone: bool = False) -> DataFra
     best = rows.groupBy(F.col("country").alias("_c")).agg(
         F.max(F.col("avgtone").isNull().cast("int")).alias("_has_null"),
         F.min("avgtone").alias("_min_tone"))
-    best = broadcast_if_small(best, cache=True)
     joined = rows.join(best, rows["country"].eqNullSafe(best["_c"]), "inner")
     winner = F.when(F.col("_has_null") == 1, F.col("avgtone").isNull()).otherwise(
         F.col("avgtone") == F.col("_min_tone"))
