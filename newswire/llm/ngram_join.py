@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from newswire.llm.components import connected_components
 from newswire.llm.shingles import shingle_sets
-from newswire.llm.store import stored
+from newswire.llm.store import stored, stored_until
 
 PERCENT = 75
 WIDTH = 5
@@ -31,6 +31,9 @@ TEXTS_AT_ONCE = 2_000
 TILE_TEXTS = 4_096
 TILE_SHINGLES = 2_000_000
 ROWS_AT_ONCE = 50_000
+# Size of the bitmap of hashed ids that tells which texts may be needed, and of the chunks it travels in.
+ID_BITS = 1 << 26
+CHUNK_BITS = 1 << 15
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -84,9 +87,9 @@ def are_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def shingle_keys(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``doc_id, size, digest, bits, shingles``: a bitmap and the shingles over which a text can meet a similar one.
+    """``doc_id, size, digest, bits, rare, often``: a bitmap and the shingles over which a text can meet a similar one.
 
-    Texts without words have size 0 and no shingle.
+    ``often`` has those of them that are in ``common``.  Texts without words have size 0 and no shingle.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -98,12 +101,13 @@ def shingle_keys(docs: DataFrame, common: np.ndarray, width: int, percent: int)
                     late = common[at] == s if len(common) else np.zeros(len(s), dtype=bool)
                     n = len(s) - -(-percent * len(s) // 100) + 1
                     digest = int(np.bitwise_xor.reduce(s * s + (s >> np.uint64(7)), initial=0).view(np.int64)) if len(s) else 0
+                    rare = s[~late][:n]
                     rows.append((doc_id, len(s), digest, bitmap(s).tobytes(),
-                                 np.concatenate([s[~late], s[late]])[:n].view(np.int64)))
-                yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "bits", "shingles"])
+                                 rare.view(np.int64), s[late][:n - len(rare)].view(np.int64)))
+                yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "bits", "rare", "often"])
 
     return (docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-            .mapInPandas(run, "doc_id long, size long, digest long, bits binary, shingles array<long>"))
+            .mapInPandas(run, "doc_id long, size long, digest long, bits binary, rare array<long>, often array<long>"))
 
 
 def equal_sets(keyed: DataFrame) -> DataFrame:
@@ -119,6 +123,39 @@ def equal_sets(keyed: DataFrame) -> DataFrame:
             .select("a", F.col("doc_id").alias("b")).distinct())
 
 
+def shared_shingles(texts: DataFrame) -> DataFrame:
+    """``shingle, doc_id, size`` for the shingles of ``texts`` that several of them may hold.
+
+    Most shingles occur in one text only; they go in a single shuffle.  Common ones, which could fill a task, stay out of it.
+    """
+    holders = Window.partitionBy("shingle")
+    rare = (texts.select(F.explode("rare").alias("shingle"), "doc_id", "size")
+            .withColumns({"a": F.min("doc_id").over(holders), "z": F.max("doc_id").over(holders)}).where("a <> z").drop("a", "z"))
+    return rare.union(texts.select(F.explode("often").alias("shingle"), "doc_id", "size"))
+
+
+def likely_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, text`` for the ids in ``ids`` (``_id``) and hardly any other, without a shuffle of texts.
+
+    Every task gets a bitmap of hashed ids, whose size does not grow with their number.
+    """
+    def place(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(ID_BITS))
+
+    chunks = (ids.select(place("_id").alias("at")).groupBy(F.floor(F.col("at") / CHUNK_BITS).alias("chunk"))
+              .agg(F.bitmap_construct_agg(F.col("at") % CHUNK_BITS).alias("bitmap")))
+    at = place("doc_id")
+    bit = at % CHUNK_BITS
+    byte = F.conv(F.hex(F.substring(F.col("bitmap"), F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = (F.floor(at / CHUNK_BITS) == F.col("chunk")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return docs.select("doc_id", "text").join(F.broadcast(chunks), likely, "left_semi")
+
+
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, text`` for the ids in ``ids`` (``_id``), one row each."""
+    return likely_texts(docs, ids).join(ids, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
+
+
 def shared_by_similar(a: Column, b: Column, percent: int) -> Column:
     """Similar texts of sizes ``a`` and ``b`` meet over more shingles than this.
 
@@ -175,8 +212,7 @@ def linked_to_first(docs: DataFrame, texts: DataFrame, apart: DataFrame, width:
         return pd.Series([are_similar(x, y, percent) for x, y in sets], dtype=bool)
 
     needed = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct()
-    found = stored(docs.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("_id"), "left_semi")
-                   .dropDuplicates(["doc_id"]), "pair-texts")
+    found = stored(texts_of(docs, needed), "pair-texts")
     return stored(pairs.join(found.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
                   .join(found.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
                   .where(similar("x", "y")).select("a", "b"), "links")
@@ -254,7 +290,7 @@ def linked_in_tiles(docs: DataFrame, members: DataFrame, width: int, percent: in
     """``a, b`` that connect all similar texts of different groups within each cluster.
 
     ``members`` holds ``doc_id, size, group, cluster``.  A cluster's texts are cut into bands of size, and those into blocks of
-    bounded size; a tile takes two blocks of one band or of neighbouring ones.
+    bounded size; a tile takes two blocks of one band or of neighbouring ones, or the only block there is.
     """
     band = F.floor(F.log("size") / F.log(F.lit(100 / percent)) + 1e-9) if percent < 100 else F.col("size")
     members = members.withColumn("band", band.cast("long"))
@@ -298,10 +334,12 @@ def linked_in_tiles(docs: DataFrame, members: DataFrame, width: int, percent: in
                         b.append(ids[j])
         return pd.DataFrame({"a": a, "b": b})
 
+    tiles = F.concat(others("blocks", 0), others("before", -1), others("after", 1))
+    # A tile compares all its texts, so a block needs none of its own beside one that it shares.
+    tiles = F.when(F.size(tiles) > 1, F.filter(tiles, lambda t: t["p"] != t["q"])).otherwise(tiles)
     tiled = (members.join(bands, ["cluster", "band"]).withColumn("own", own)
-             .select("doc_id", "group", "cluster",
-                     F.explode(F.concat(others("blocks", 0), others("before", -1), others("after", 1))).alias("tile")))
-    found = docs.select(F.col("doc_id").alias("_id"), "text").dropDuplicates(["_id"])
+             .select("doc_id", "group", "cluster", F.explode(tiles).alias("tile")))
+    found = texts_of(docs, members.select(F.col("doc_id").alias("_id")).distinct()).withColumnRenamed("doc_id", "_id")
     return (tiled.join(found, F.col("doc_id") == F.col("_id")).select("doc_id", "group", "cluster", "tile", "text")
             .groupBy("cluster", "tile").applyInPandas(compare, "a long, b long"))
 
@@ -317,14 +355,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
     which joins groups of copies in as many pairs as there are texts.  All that meet texts of other groups after that are
     compared in tiles.
     """
-    keyed = stored(shingle_keys(docs, common_shingles(docs, width), width, percent), "shingle-keys")
+    keyed, remove = stored_until(shingle_keys(docs, common_shingles(docs, width), width, percent), "shingle-keys")
+    sizes = stored(keyed.select("doc_id", F.col("size").alias("n_shingles")), "sizes")
     links = stored(equal_sets(keyed), "copies")
     different = keyed.join(links, F.col("doc_id") == F.col("b"), "left_anti")
     texts = stored(different.select("doc_id", "size", "bits").dropDuplicates(["doc_id"]), "texts")
-    keys = different.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    # Most shingles occur in one text only; they go before anything else is known of them.
-    shared = (keys.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a <> z").select("shingle"))
-    apart = still_apart(stored(keys.join(shared, "shingle"), "shared-shingles"), None, percent)
+    shared = stored(shared_shingles(different), "shared-shingles")
+    remove()
+    apart = still_apart(shared, None, percent)
     for _ in range(2):
         links = links.union(linked_to_first(docs, texts, apart, width, percent))
         groups = stored(connected_components(links), "groups")
@@ -332,12 +370,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
     clusters = connected_components(stored(possible_links(apart, texts, percent), "possible-links"))
     members = stored(apart.select("doc_id", "size", "group").distinct().join(clusters, F.col("doc_id") == F.col("node"))
                      .select("doc_id", "size", "group", F.col("component").alias("cluster")), "clusters")
-    more = stored(linked_in_tiles(docs.join(members.select(F.col("doc_id").alias("_id")), F.col("doc_id") == F.col("_id"), "left_semi"),
-                                  members, width, percent), "links")
+    more = stored(linked_in_tiles(docs, members, width, percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
-    return (keyed.select("doc_id", F.col("size").alias("n_shingles"))
-            .unionByName(docs.where("doc_id is null").select("doc_id", F.lit(None).cast("long").alias("n_shingles")))
+    return (sizes.unionByName(docs.where("doc_id is null").select("doc_id", F.lit(None).cast("long").alias("n_shingles")))
             .join(groups, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 

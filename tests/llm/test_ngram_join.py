@@ -7,6 +7,15 @@ import pytest
 from newswire.llm import ngram_join
 
 
+def test_only_needed_texts_are_shuffled(spark):
+    docs = spark.range(-10_000, 10_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    docs = docs.union(docs.where("doc_id = 0")).union(spark.sql("SELECT CAST(NULL AS BIGINT), 'no id'"))
+    ids = spark.range(-9_800, 9_800, 49).withColumnRenamed("id", "_id")
+    assert 401 <= ngram_join.likely_texts(docs, ids).count() <= 410
+    found = ngram_join.texts_of(docs, ids).collect()
+    assert sorted(map(tuple, found)) == [(k, f"text {k}") for k in range(-9_800, 9_800, 49)]
+
+
 def shingles(text):
     words = (text or "").lower().split()
     return {tuple(words[k:k + 5]) for k in range(max(len(words) - 4, 1))} if words else set()
