@@ -35,6 +35,9 @@ HISTORY_SCHEMAS = {name: T.StructType([*SCHEMAS[name].fields, *ORIGIN]) for name
 REJECTED = T.StructType([f for f in REJECT_SCHEMA.fields if f.name != "load_id"])
 # Event ids rise with time, so a run touches the last few slices of this many ids.
 EVENTS_PER_SLICE = 1_000_000
+# Rows that one task merges into one file, and copies of a record above which they are reduced before they get there.
+ROWS_PER_FILE = 100_000
+MANY_COPIES = 1_000
 NO_SLICE = "none"
 
 
@@ -51,35 +54,58 @@ def precedence(table: str) -> Column:
     return F.struct(batch.alias("batch"), F.col("archive_name").isNull().alias("stored"), "archive_name", "line_number")
 
 
-def one_per_record(rows: DataFrame, table: str) -> DataFrame:
-    """The row that counts for each record.  Copies meet in partial aggregates first, however many there are."""
+def one_per_record(rows: DataFrame, table: str, *more: Column, by: tuple[str, ...] = ()) -> DataFrame:
+    """The row that counts for each record, and the aggregates ``more``.  Copies have the columns ``by`` in common."""
     keys = KEYS[table]
     rest = [c for c in HISTORY_SCHEMAS[table].names if c not in keys]
-    return (rows.groupBy("slice", *keys).agg(F.max_by(F.struct(*rest), precedence(table)).alias("_rest"))
-            .select("slice", *keys, "_rest.*").select(*HISTORY_SCHEMAS[table].names, "slice"))
+    return (rows.groupBy("slice", *by, *keys).agg(F.max_by(F.struct(*rest), precedence(table)).alias("_rest"), *more)
+            .drop(*by).select("*", "_rest.*").drop("_rest"))
+
+
+def spread(rows: DataFrame, stored: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` without the bulk of records that come in very many copies, and ``slice, parts``: how to cut each slice.
+
+    ``parts`` allows for what is ``stored`` in the slices of ``rows``.
+    """
+    record = F.xxhash64(*KEYS[table])
+    slices = (rows.groupBy("slice", record.alias("record")).agg(F.count("*").alias("n")).groupBy("slice")
+              .agg(F.sum("n").alias("n"), F.collect_list(F.when(F.col("n") > MANY_COPIES, F.col("record"))).alias("often"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    often = slices.select(F.explode("often").alias("_record")).distinct()
+    if not often.isEmpty():
+        copied = record == F.col("_record")
+        # Copies meet in partial aggregates here, however many there are.
+        rows = (rows.join(often, copied, "left_anti")
+                .unionByName(one_per_record(rows.join(often, copied, "left_semi"), table)))
+    held = stored.groupBy("slice").agg(F.count("*").alias("held"))
+    return rows, slices.join(held, "slice", "left").select(
+        "slice", F.ceil((F.col("n") + F.coalesce("held", F.lit(0))) / ROWS_PER_FILE).alias("parts"))
 
 
 def merge_records(draft: Draft, table: str, incoming: DataFrame) -> bool:
-    """Merge ``incoming`` rows into the drafted version of ``table``; false, and nothing written, if none of them is news."""
-    rows = one_per_record(incoming.where(F.col(IDS[table]).isNotNull()).withColumn("slice", slice_of(table)), table)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    """Merge ``incoming`` rows into the drafted version of ``table``; false, and nothing written, if none of them is news.
+
+    Whole rows are shuffled once: the part of a slice in which copies of a record meet is also what one task writes.
+    """
+    stored = draft.read(table, HISTORY_SCHEMAS[table])
+    rows, slices = spread(incoming.where(F.col(IDS[table]).isNotNull()).withColumn("slice", slice_of(table)), stored, table)
+    given = stored.withColumn("_old", F.lit(True)).unionByName(rows.withColumn("_old", F.lit(False)))
+    parted = (given.join(F.broadcast(slices), "slice")
+              .withColumn("part", F.pmod(F.xxhash64(*KEYS[table]), F.col("parts"))).repartition("slice", "part"))
+    old, new = (F.max(F.when(F.col("_old") == side, precedence(table))) for side in (True, False))
+    merged = one_per_record(parted, table, F.coalesce(new > old, new.isNotNull()).alias("_news"), by=("part",))
+    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = draft.read(table, HISTORY_SCHEMAS[table])
-        known = stored.join(rows.select("slice").distinct(), "slice", "left_semi").select(
-            F.col("slice").alias("_slice"), *(F.col(k).alias(f"_{k}") for k in KEYS[table]), precedence(table).alias("_known"))
-        same = F.col("slice") == F.col("_slice")
-        for k in KEYS[table]:
-            same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
-        news = (rows.join(known, same, "left").where(F.col("_known").isNull() | (precedence(table) > F.col("_known")))
-                .select("slice").distinct().persist(StorageLevel.MEMORY_AND_DISK))
+        news = merged.where("_news").select("slice").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if news.isEmpty():
                 return False
-            draft.replace(table, one_per_record(stored.unionByName(rows).join(news, "slice", "left_semi"), table))
+            draft.replace(table, merged.join(F.broadcast(news), "slice", "left_semi").select(*HISTORY_SCHEMAS[table].names, "slice"),
+                          arranged=True)
         finally:
             news.unpersist()
     finally:
-        rows.unpersist()
+        merged.unpersist()
     return True
 
 

@@ -92,13 +92,14 @@ class Draft:
         """The rows of ``table`` as they will be after the commit."""
         return read_version(self.spark, self.root, table, schema, self.version)
 
-    def replace(self, table: str, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame, emptied: DataFrame | None = None, arranged: bool = False) -> None:
         """Write ``rows`` as the whole new content of the slices in their column ``slice``, a few files for each.
 
-        Slices in ``emptied`` (``slice``) that no row belongs to have none afterwards.  Call it once per table.
+        Slices in ``emptied`` (``slice``) that no row belongs to have none afterwards.  Rows that are ``arranged``, each slice
+        in few partitions, are written as they lie.  Call it once per table.
         """
         path = f"{self.root}/{table}/version={self.version}"
-        rows.hint("rebalance", "slice").write.partitionBy("slice").parquet(path)
+        (rows if arranged else rows.hint("rebalance", "slice")).write.partitionBy("slice").parquet(path)
         schema = T.StructType([T.StructField("slice", T.StringType())])
         touched = self.spark.read.schema(schema).parquet(path).distinct().withColumn("filled", F.lit(True))
         if emptied is not None:

@@ -9,9 +9,10 @@ from datetime import date
 import pytest
 
 from newswire.plans.history import update_history
+from newswire.sources import history as history_source
 from newswire.sources.history import unreadable_archives
 from newswire.sources.schemas import FEED_FIELDS
-from newswire.sources.versions import replaced_slices
+from newswire.sources.versions import Draft, replaced_slices
 from tests import rows
 
 BATCH = 20260301000000
@@ -77,6 +78,31 @@ def test_order_of_arrival_does_not_matter(spark, scratch, feed):
     assert sorted(reader.collect()) != [] and replaced_slices(spark, root).count() > 0
 
 
+def test_whole_rows_are_written_as_they_were_merged(spark, scratch, feed, monkeypatch):
+    written, replace = {}, Draft.replace
+
+    def watched(draft, table, rows, *args, **kw):
+        written[table] = rows._jdf.queryExecution().executedPlan().toString()
+        replace(draft, table, rows, *args, **kw)
+
+    monkeypatch.setattr(Draft, "replace", watched)
+    tables, archives = feed
+    update_history(spark, tables, archives, f"{scratch}/history-f")
+    for table in ("news_events", "mentions", "gkg"):
+        assert "Exchange hashpartitioning" not in written[table].split("InMemoryTableScan")[0]
+
+
+def test_records_in_many_copies_and_slices_in_many_parts(spark, scratch, feed, monkeypatch):
+    tables, archives = feed
+    whole = update_history(spark, tables, archives, f"{scratch}/history-g").collect()
+    monkeypatch.setattr(history_source, "MANY_COPIES", 1)
+    monkeypatch.setattr(history_source, "ROWS_PER_FILE", 2)
+    root = f"{scratch}/history-h"
+    update_history(spark, tables, archives.limit(0), root)
+    again = {name: df.union(df) for name, df in tables.items()}
+    assert sorted(update_history(spark, again, archives, root).collect()) == sorted(whole)
+
+
 def test_a_failed_run_changes_nothing(spark, scratch, feed, monkeypatch):
     from newswire.plans import history
 
