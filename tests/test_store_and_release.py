@@ -84,8 +84,8 @@ def test_changes_between_versions(spark):
 def test_lookup_as_csv_with_a_header(spark, scratch):
     source = f"{data_dir()}/sf0.001"
     regions = Inputs.read(spark, source).country_regions
-    regions.withColumnRenamed("region", "region_mundo").coalesce(1).write.option("header", True).csv(f"{scratch}/regions.csv")
+    regions.withColumnRenamed("region", "region_mundo").coalesce(1).write.option("header", True).csv(f"{scratch}/regions-with-header.csv")
     from newswire.plans import jobs
 
-    assert_same_rows(jobs.run_region_tone_trend(spark, source, f"{scratch}/regions.csv").collect(), jobs.run_region_tone_trend(spark, source).collect())
-    assert Inputs.read(spark, source, f"{scratch}/regions.csv").country_regions.where(F.col("region") == "region_mundo").count() == 0
+    assert_same_rows(jobs.run_region_tone_trend(spark, source, f"{scratch}/regions-with-header.csv").collect(), jobs.run_region_tone_trend(spark, source).collect())
+    assert Inputs.read(spark, source, f"{scratch}/regions-with-header.csv").country_regions.where(F.col("region") == "region_mundo").count() == 0
