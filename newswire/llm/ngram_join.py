@@ -31,19 +31,25 @@ TEXTS_AT_ONCE = 2_000
 TILE_TEXTS = 4_096
 TILE_SHINGLES = 2_000_000
 ROWS_AT_ONCE = 50_000
+# Bits of the bitmaps that a text is compared with at once; each comparison makes several copies of them.
+COMPARED_BITS = 1 << 24
 # Size of the bitmap of hashed ids that tells which texts may be needed, and of the chunks it travels in.
 ID_BITS = 1 << 26
 CHUNK_BITS = 1 << 15
 
 
+def found_often(shingles: np.ndarray) -> pd.DataFrame:
+    """``shingle, n`` for those found more than three times in ``shingles``, which are sorted in place.
+
+    Only repeats are copied: most shingles occur once, and there are millions of them.
+    """
+    shingles.sort()
+    often, n = np.unique(shingles[3:][shingles[3:] == shingles[:-3]], return_counts=True)
+    return pd.DataFrame({"shingle": often.view(np.int64), "n": n + 3})
+
+
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """Shingles that many texts hold, counted over all of them; a task reports what is common among its own texts."""
-    def often(sets: list[np.ndarray]) -> pd.DataFrame:
-        every = np.sort(np.concatenate(sets))
-        first = np.flatnonzero(np.diff(every, prepend=~every[:1]))
-        n = np.diff(first, append=len(every))
-        return pd.DataFrame({"shingle": every[first][n > 3].view(np.int64), "n": n[n > 3]})
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sets: list[np.ndarray] = []
         size = 0
@@ -52,10 +58,11 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
                 sets.append(found)
                 size += len(found)
                 if size >= COUNTED_AT_ONCE:
-                    yield often(sets)
-                    sets, size = [], 0
+                    every, sets, size = np.concatenate(sets), [], 0
+                    yield found_often(every)
         if sets:
-            yield often(sets)
+            every, sets = np.concatenate(sets), []
+            yield found_often(every)
 
     top = (docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toPandas())
@@ -321,12 +328,14 @@ def linked_in_tiles(docs: DataFrame, members: DataFrame, width: int, percent: in
         size = np.array([len(s) for s in sets])
         # Eight bits or more per shingle of the largest text, within a bound for the whole tile.
         n_bits = max(64, min(8 << int(size.max()).bit_length(), 1 << 29 - len(sets).bit_length()))
-        bits = np.stack([bitmap(s, n_bits) for s in sets])
+        bits = np.empty((len(sets), n_bits // 64), dtype=np.uint64)
+        for row, s in zip(bits, sets):
+            row[:] = bitmap(s, n_bits)
         a, b = [], []
         for i in range(len(sets) - 1):
             rest = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
             rest = rest[100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])]
-            for part in np.array_split(rest, len(rest) * n_bits // (1 << 28) + 1):
+            for part in np.array_split(rest, len(rest) * n_bits // COMPARED_BITS + 1):
                 for j in part[can_be_similar(size[i], bits[i], size[part], bits[part], percent)]:
                     if group[i] != group[j] and are_similar(sets[i], sets[j], percent):
                         group[group == group[j]] = group[i]

@@ -220,3 +220,14 @@ def test_empty_tables(docs):
                    ngram_join.near_duplicates(none), quality_classifier.score_documents(none, labels),
                    personal_data.find_personal_data(none), language.identify(none, language.train(none))):
         assert result.collect() == []
+
+
+def test_the_pipeline_hands_texts_to_python_in_small_parts(spark):
+    before = spark.conf.get(corpus_pipeline.BATCH_CONF)
+    try:
+        spark.conf.set(corpus_pipeline.BATCH_CONF, 10_000)
+        corpus_pipeline.limit_batches(spark)
+        sizes = spark.range(0, 2_500, 1, 1).mapInPandas(lambda parts: (p.count().to_frame("n") for p in parts), "n long")
+        assert sorted(r["n"] for r in sizes.collect()) == [500, 1_000, 1_000]
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH_CONF, before)

@@ -1,7 +1,10 @@
 """Near-duplicate groups against a comparison of all pairs, around the threshold and with tiles cut small."""
 
 import random
+import tracemalloc
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from newswire.llm import ngram_join
@@ -59,3 +62,15 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, small_tiles):
     rows = edited_copies(seed=5)
     found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == all_pairs(rows)
+
+
+def test_common_shingles_are_counted_in_little_memory():
+    shingles = np.random.default_rng(5).integers(0, 2**63, 1_000_000, dtype=np.uint64)
+    shingles[:60] = np.repeat(np.arange(10, dtype=np.uint64), [1, 2, 3, 4, 5, 6, 7, 8, 9, 15])
+    expected = {k: n for k, n in Counter(shingles.tolist()).items() if n > 3}
+    tracemalloc.start()
+    found = ngram_join.found_often(shingles)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dict(zip(found["shingle"], found["n"])) == expected
+    assert peak < shingles.nbytes / 2
